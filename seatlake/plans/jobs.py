@@ -9,10 +9,18 @@ signature ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatlake.plans import breakdowns, locations, reports
-from seatlake.sources.tables import read_admissions, read_table
+from seatlake.plans import approx, breakdowns, loading, locations, publish, quality, reports
+from seatlake.session import run_folder
+from seatlake.sources import sinks
+from seatlake.sources.records import upsert_records, write_records
+from seatlake.sources.stored import ensure_namespace, store_if_absent, store_replace
+from seatlake.sources.tables import read_admissions, read_plan_lines, read_table
+from seatlake.streaming import jobs as stream_jobs
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,3 +193,182 @@ def training_type_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def track_share_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.track_share_by_province(_fact(spark, tables_dir))
+
+
+# Data quality, versions and loading -------------------------------------------------------
+
+
+def clean_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.clean_admissions(_fact(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_profile(_fact(spark, tables_dir))
+
+
+def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_exact_rows(_fact(spark, tables_dir))
+
+
+def latest_plan_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.latest_plan_version(_fact(spark, tables_dir))
+
+
+def duplicate_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_record_ids(_fact(spark, tables_dir))
+
+
+def major_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.major_name_conflicts(_fact(spark, tables_dir))
+
+
+def university_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.university_code_conflicts(_fact(spark, tables_dir))
+
+
+def province_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.province_coverage(_fact(spark, tables_dir), read_table(spark, tables_dir, "province_names"))
+
+
+def major_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.major_name_groups(_fact(spark, tables_dir))
+
+
+def quarantine_bad_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the fact into a clean table and a quarantine table (with reasons) in a new run folder."""
+    folder = run_folder(spark, "quarantine")
+    good, bad = quality.split_bad_plans(_fact(spark, tables_dir))
+    bad.write.parquet(os.path.join(folder, "quarantine"))
+    good.write.parquet(os.path.join(folder, "clean"))
+    return spark.read.parquet(os.path.join(folder, "quarantine")).select("id", "fetched_at", "reason")
+
+
+def validate_plan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route 'ok' lines to the parsed fact and the others to quarantine; return every line's status."""
+    lines = read_plan_lines(spark, tables_dir)
+    folder = run_folder(spark, "plan-lines")
+    loading.route_plan_lines(lines, os.path.join(folder, "fact"), os.path.join(folder, "quarantine"))
+    return loading.validate_plan_lines(lines)
+
+
+def load_plan_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the parsed plan lines to a stored fact table; return the parsed lines with their ids."""
+    lines = read_plan_lines(spark, tables_dir)
+    folder = run_folder(spark, "fact")
+    namespace = "seatlake_" + os.path.basename(folder).replace("-", "_")
+    ensure_namespace(spark, namespace, folder)
+    loading.load_plan_lines(spark, lines, namespace, "admissions")
+    return loading.parse_plan_lines(lines)
+
+
+def incremental_load_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load plan files not recorded as loaded; a second run finds nothing new and adds nothing."""
+    folder = run_folder(spark, "incremental")
+    target, ledger = os.path.join(folder, "fact"), os.path.join(folder, "loaded_files")
+    lines = read_plan_lines(spark, tables_dir)
+    loading.load_new_files(spark, lines, target, ledger)
+    return loading.load_new_files(spark, lines, target, ledger)
+
+
+def merge_plan_versions(spark: SparkSession, tables_dir: str, cutoff: str = "2021-07-15 00:00:00") -> DataFrame:
+    """Store the latest versions collected before ``cutoff``, then upsert the records collected since."""
+    fact = _fact(spark, tables_dir)
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    path = os.path.join(run_folder(spark, "records"), "plan_records")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_records(quality.latest_plan_version(fact.where(F.col("fetched_at") < at)), path, "id", buckets)
+    return upsert_records(spark, fact.where(F.col("fetched_at") >= at), path, "id", "fetched_at", buckets)
+
+
+def read_lookup_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loading.read_lookup_lists(spark, tables_dir)
+
+
+# Stored reports and report files ---------------------------------------------------------
+
+
+def _namespace(folder: str) -> str:
+    return "seatlake_" + os.path.basename(folder).replace("-", "_")
+
+
+def store_report_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store seats by source province as a commented table in a new namespace, unless present."""
+    folder = run_folder(spark, "reports")
+    report = reports.seats_by_source(_fact(spark, tables_dir))
+    return store_if_absent(spark, report, _namespace(folder), "seats_by_source", "Seats by source province", folder)
+
+
+def store_report_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh the stored 985 share report by dropping and storing it anew."""
+    folder = run_folder(spark, "reports")
+    report = reports.share_985(_fact(spark, tables_dir), read_table(spark, tables_dir, "list_985"))
+    return store_replace(spark, report, _namespace(folder), "share_985", "Seats and share of 985 universities", folder)
+
+
+def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the 985 share report as a report file; return its lines."""
+    path = os.path.join(run_folder(spark, "report-files"), "share_985")
+    report = reports.share_985(_fact(spark, tables_dir), read_table(spark, tables_dir, "list_985"))
+    sinks.write_report_csv(report, path, ratio_columns=["whole_ratio_985"])
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def run_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every report of the reporting run in a new namespace (no database publishing)."""
+    folder = run_folder(spark, "reports")
+    return publish.run_all_reports(
+        spark,
+        _fact(spark, tables_dir),
+        read_table(spark, tables_dir, "province_names"),
+        read_table(spark, tables_dir, "list_985"),
+        read_table(spark, tables_dir, "list_211"),
+        _namespace(folder),
+        folder,
+    )
+
+
+# Estimates ------------------------------------------------------------------------------
+
+
+def approx_distinct_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_students(_fact(spark, tables_dir))
+
+
+def approx_plan_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_plan_quantiles(_fact(spark, tables_dir))
+
+
+def approx_heavy_majors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_majors(_fact(spark, tables_dir))
+
+
+# Streams over the table folder ----------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    folder = run_folder(spark, label)
+    return os.path.join(folder, "out"), os.path.join(folder, "checkpoint")
+
+
+def stream_load_plan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "stream-lines")
+    stream_jobs.load_plan_files(spark, tables_dir, out, checkpoint, file_glob="plan_lines.parquet")
+    return spark.read.parquet(out)
+
+
+def stream_seats_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "stream-sources")
+    stream_jobs.seats_by_source(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
+    return spark.read.parquet(out)
+
+
+def stream_daily_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "stream-daily")
+    stream_jobs.daily_seats(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
+    return spark.read.parquet(out)
+
+
+def stream_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark, "stream-dedupe")
+    stream_jobs.dedupe_rows(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
+    return spark.read.parquet(out)
