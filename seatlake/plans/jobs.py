@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlake.plans import approx, breakdowns, loading, locations, publish, quality, reports
+from seatlake.plans import approx, breakdowns, insights, loading, locations, publish, quality, reports
 from seatlake.session import run_folder
 from seatlake.sources import sinks
 from seatlake.sources.records import upsert_records, write_records
@@ -372,3 +372,18 @@ def stream_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark, "stream-dedupe")
     stream_jobs.dedupe_rows(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
     return spark.read.parquet(out)
+
+
+# Forecasts, inference and clusters -------------------------------------------------------
+
+
+def seat_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.seat_forecast(_fact(spark, tables_dir))
+
+
+def track_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.track_inference(_fact(spark, tables_dir))
+
+
+def province_major_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return insights.province_major_clusters(_fact(spark, tables_dir))
