@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seatlake.functions.seats import ascii_trim
 from seatlake.operators.join import ratio
+from seatlake.session import work_root
 from seatlake.plans.common import LIBERAL_ARTS, PLAN_YEARS, SCIENCE, SEATS, SEATS_SQL, seat_sum, valid_code, with_seats
 
 # Forecasts -------------------------------------------------------------------------------
@@ -107,9 +108,14 @@ def _spelled_track(col) -> F.Column:
     return F.when(mapped.isin(*STANDARD_TRACKS), mapped)
 
 
-def _majority_track(known: DataFrame, keys: list[str], label: str) -> DataFrame:
-    """Per key with enough one-sided evidence: its most common track and that track's share of its rows."""
-    counts = known.groupBy(*keys, "track").agg(F.count(F.lit(1)).alias("n"))
+def _majority_track(fine: DataFrame, keys: list[str], label: str) -> DataFrame:
+    """Per key with enough one-sided evidence: its most common track and that track's share of its rows.
+
+    ``fine`` holds row counts per (university, code, province, track); every
+    level is a re-aggregation of it, so the fact is scanned and shuffled once.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    counts = fine.where(present).groupBy(*keys, "track").agg(F.sum("n").alias("n"))
     best = counts.groupBy(*keys).agg(
         F.max(F.struct(F.col("n"), F.col("track"))).alias("best"), F.sum("n").alias("total")
     )
@@ -131,15 +137,21 @@ def track_inference(fact: DataFrame) -> DataFrame:
     evidence rows with that track; 1 for a respelling).
     """
     spelled = fact.withColumn("track", _spelled_track(F.col("subject")))
-    known = spelled.where(F.col("subject").isin(*STANDARD_TRACKS))
-    todo = spelled.where(~F.col("subject").isin(*STANDARD_TRACKS) | F.col("subject").isNull())
-    out = todo
+    standard = F.col("subject").isin(*STANDARD_TRACKS)
+    # Counted once and checkpointed: the six evidence tables below re-aggregate it.
+    work_root(fact.sparkSession)
+    fine = (
+        spelled.where(standard)
+        .groupBy("uniname", "major_code", "city", "track")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    out = spelled.where(~standard | F.col("subject").isNull())
     for label, keys in EVIDENCE_LEVELS:
-        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        out = out.join(_majority_track(known.where(present), keys, label), keys, "left")
+        out = out.join(_majority_track(fine, keys, label), keys, "left")
     national = (
-        known.groupBy("track")
-        .agg(F.count(F.lit(1)).alias("n"))
+        fine.groupBy("track")
+        .agg(F.sum("n").alias("n"))
         .agg(F.max(F.struct("n", "track")).alias("best"), F.sum("n").alias("total"))
         .select(F.col("best.track").alias("national_track"), (F.col("best.n") / F.col("total")).alias("national_conf"))
     )
@@ -168,20 +180,36 @@ def track_inference(fact: DataFrame) -> DataFrame:
 def province_mix(fact: DataFrame) -> DataFrame:
     """Per source province, the share of its seats in each exam track and each major category.
 
-    The long table (province, feature, share) is small: provinces times
-    tracks plus categories.
+    One aggregation per (province, track, category) is checkpointed and
+    re-aggregated into the long table (province, feature, share), which is
+    small: provinces times tracks plus categories. Only positive seats count.
     """
-    seated = with_seats(fact.where(F.col("city").isNotNull())).where(F.col(SEATS) > 0)
-    track = _spelled_track(F.col("subject"))
-    by_track = seated.where(track.isNotNull()).groupBy("city", F.concat(F.lit("track:"), track).alias("feature")).agg(
-        F.sum(SEATS).alias("s")
+    return _province_features(fact)[0]
+
+
+def _province_features(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    work_root(fact.sparkSession)
+    s = F.col(SEATS)
+    fine = (
+        with_seats(fact.where(F.col("city").isNotNull()))
+        .groupBy("city", _spelled_track(F.col("subject")).alias("track"), "sub_type")
+        .agg(F.sum(F.when(s > 0, s)).alias("s_pos"), F.sum(s).alias("s_all"))
+        .checkpoint(eager=True)
     )
-    by_category = seated.where(F.col("sub_type").isNotNull()).groupBy(
+    by_track = fine.where(F.col("track").isNotNull()).groupBy(
+        "city", F.concat(F.lit("track:"), F.col("track")).alias("feature")
+    ).agg(F.sum("s_pos").alias("s"))
+    by_category = fine.where(F.col("sub_type").isNotNull()).groupBy(
         "city", F.concat(F.lit("category:"), F.col("sub_type")).alias("feature")
-    ).agg(F.sum(SEATS).alias("s"))
-    totals = seated.groupBy("city").agg(F.sum(SEATS).alias("all_seats"))
-    features = by_track.unionByName(by_category)
-    return features.join(totals, "city").select("city", "feature", ratio("s", "all_seats").alias("share"))
+    ).agg(F.sum("s_pos").alias("s"))
+    totals = fine.groupBy("city").agg(F.sum("s_pos").alias("pos_seats"), F.sum("s_all").alias("all_seats"))
+    mix = (
+        by_track.unionByName(by_category)
+        .join(totals, "city")
+        .where(F.col("s").isNotNull())
+        .select("city", "feature", ratio("s", "pos_seats").alias("share"))
+    )
+    return mix, totals.select("city", "all_seats")
 
 
 def province_major_clusters(fact: DataFrame, k: int = 4, seed: int = 17) -> DataFrame:
@@ -190,7 +218,7 @@ def province_major_clusters(fact: DataFrame, k: int = 4, seed: int = 17) -> Data
     Columns: city, cluster, all_seats, and the province's largest category
     and its share, to help read the clusters.
     """
-    mix = province_mix(fact)
+    mix, seats = _province_features(fact)
     wide = mix.groupBy("city").pivot("feature").agg(F.first("share")).na.fill(0.0)
     feature_cols = [c for c in wide.columns if c != "city"]
     vectors = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(wide)
@@ -203,5 +231,4 @@ def province_major_clusters(fact: DataFrame, k: int = 4, seed: int = 17) -> Data
         .where(F.col("_r") == 1)
         .select("city", F.substring("feature", 10, 1000).alias("top_category"), F.col("share").alias("top_share"))
     )
-    seats = with_seats(fact.where(F.col("city").isNotNull())).groupBy("city").agg(seat_sum("all_seats"))
     return assigned.join(seats, "city").join(top, "city", "left")

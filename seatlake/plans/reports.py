@@ -196,6 +196,7 @@ def list_share(
     and the one-row national total is attached by a bounded broadcast.
     """
     per_uni = totals if totals is not None else university_totals(fact)
+    # The national total reads only the plan column.
     national = total if total is not None else total_seats(fact)
     listed = (
         restrict_to_list(per_uni, "uniname", names, "uni_name")
