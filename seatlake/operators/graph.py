@@ -9,8 +9,8 @@ which point each left node holds the smallest node of its component.
 
 Each round is two grouped ``min`` aggregations and joins - all shuffles,
 no per-node Python. The driver only counts changed labels. Labels are
-checkpointed every few rounds so lineage stays short and a lost executor
-recomputes at most a few rounds.
+checkpointed every round, so lineage stays one round long and a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -22,21 +22,21 @@ from seatlake.session import work_root
 
 
 def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 100, checkpoint_every: int = 3
+    edges: DataFrame, left: str, right: str, max_rounds: int = 100
 ) -> DataFrame:
     """``left``, ``component`` (smallest left node of its component) for every left node in ``edges``."""
     work_root(edges.sparkSession)
     pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().persist()
     try:
         labels = pairs.select("l").distinct().withColumn("label", F.col("l")).checkpoint(eager=True)
-        for round_no in range(1, max_rounds + 1):
+        for _ in range(max_rounds):
             via_right = pairs.join(labels, "l").groupBy("r").agg(F.min("label").alias("r_label"))
             proposed = pairs.join(via_right, "r").groupBy("l").agg(F.min("r_label").alias("proposed"))
             updated = (
                 labels.join(proposed, "l", "left")
                 .select("l", F.least("label", F.coalesce("proposed", "label")).alias("label"))
             )
-            updated = updated.checkpoint(eager=True) if round_no % checkpoint_every == 0 else updated.persist()
+            updated = updated.checkpoint(eager=True)
             changed = updated.join(labels.withColumnRenamed("label", "old"), "l").where(
                 F.col("label") != F.col("old")
             ).limit(1).count()

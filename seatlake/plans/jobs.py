@@ -235,12 +235,10 @@ def major_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the fact into a clean table and a quarantine table (with reasons) in a new run folder."""
-    folder = run_folder(spark, "quarantine")
-    good, bad = quality.split_bad_plans(_fact(spark, tables_dir))
-    bad.write.parquet(os.path.join(folder, "quarantine"))
-    good.write.parquet(os.path.join(folder, "clean"))
-    return spark.read.parquet(os.path.join(folder, "quarantine")).select("id", "fetched_at", "reason")
+    """Route the fact into clean rows and quarantined rows (with reasons) in a new run folder."""
+    path = os.path.join(run_folder(spark, "quarantine"), "routed")
+    quality.route_bad_plans(_fact(spark, tables_dir), path)
+    return quality.read_quarantine(spark, path).select("id", "fetched_at", "reason")
 
 
 def validate_plan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,6 +90,31 @@ def split_bad_plans(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
+# Partition value of the good rows in a routed fact.
+CLEAN = "clean"
+
+
+def route_bad_plans(fact: DataFrame, path: str) -> None:
+    """Write the fact once, partitioned by ``outcome``: 'clean' for good rows, else the reason.
+
+    One scan and one write: the clean table is partition ``outcome=clean``
+    and the quarantine table every other partition, both read with
+    partition pruning.
+    """
+    outcome = F.coalesce(bad_row_reason(fact), F.lit(CLEAN))
+    fact.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+
+
+def read_clean(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("outcome") == F.lit(CLEAN)).drop("outcome")
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """Quarantined rows with their ``reason``."""
+    df = spark.read.parquet(path).where(F.col("outcome") != F.lit(CLEAN))
+    return df.withColumnRenamed("outcome", "reason")
+
+
 def dedupe_exact_rows(fact: DataFrame) -> DataFrame:
     """Every distinct row of the fact once (all 19 columns, nulls equal)."""
     return exact_distinct(fact.select(*FACT_COLUMNS))

@@ -2,10 +2,11 @@
 
 Records are stored as Parquet partitioned by ``_bucket``, a hash of the key.
 An upsert rewrites only the buckets its batch touches (dynamic partition
-overwrite); every other file stays as it is. The merged buckets are
-checkpointed before they are written, so the job never overwrites files it
-is still reading, and a rerun after a failure simply rewrites the same
-buckets with the same rows.
+overwrite); every other file stays as it is. Tasks read the old bucket
+files and write new ones to a staging folder; the buckets are swapped only
+when the job commits, so a task retried after an executor loss still reads
+the old rows. Merging is idempotent, so a rerun after a failed commit
+rewrites the same buckets with the same rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.operators.dedupe import merge_latest
-from seatlake.session import work_root
 
 BUCKET = "_bucket"
 
@@ -41,14 +41,12 @@ def upsert_records(
     New keys are inserted, older or equal versions change nothing, and
     merging the same batch again leaves the table as it is.
     """
-    work_root(spark)
     stored = spark.read.parquet(path)
     keyed = batch.where(F.col(key).isNotNull()).withColumn(BUCKET, _bucket(key, buckets))
     touched = keyed.select(BUCKET).distinct()
     # At most ``buckets`` rows: a bounded broadcast that prunes stored partitions.
     stored_touched = stored.join(F.broadcast(touched), BUCKET, "left_semi").drop(BUCKET)
-    merged = merge_latest(stored_touched, keyed.drop(BUCKET), key, version)
-    merged = merged.withColumn(BUCKET, _bucket(key, buckets)).checkpoint(eager=True)
+    merged = merge_latest(stored_touched, keyed.drop(BUCKET), key, version).withColumn(BUCKET, _bucket(key, buckets))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

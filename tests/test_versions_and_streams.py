@@ -84,3 +84,15 @@ def test_streams_survive_restarts(spark):
     expected_daily = [(datetime.date(2021, 7, 3), "理工", 4, 15.0), (datetime.date(2021, 7, 1), "理工", 1, 2.0), (datetime.date(2021, 7, 4), "理工", 1, 3.0)]
     assert_same_rows([tuple(r) for r in spark.read.parquet(daily).collect()], expected_daily)
     assert spark.read.parquet(dedup).count() == whole.distinct().count() == 4
+
+
+def test_routed_fact_splits_clean_and_quarantine(spark):
+    fact = _fact(spark, [("1", "甲", "5", 1), ("2", "乙", "x", 1), ("3", "丙", "7", 1)])
+    fact = fact.withColumn("uniname", F.when(F.col("id") == "3", None).otherwise(F.lit("U"))).withColumn(
+        "major_code", F.lit("010101")
+    )
+    path = os.path.join(tempfile.mkdtemp(prefix="route-"), "t")
+    quality.route_bad_plans(fact, path)
+    assert sorted(r.id for r in quality.read_clean(spark, path).collect()) == ["1"]
+    bad = sorted((r.id, r.reason) for r in quality.read_quarantine(spark, path).collect())
+    assert bad == [("2", "plan"), ("3", "university")]
