@@ -478,3 +478,13 @@ WITH p AS (SELECT unicode, sum({SEATS_SQL}) AS seats, count(*) AS n_rows FROM ad
            WHERE unicode IS NOT NULL GROUP BY unicode)
 SELECT p.unicode, l.uni_name, l.city, p.seats, p.n_rows FROM p LEFT JOIN university_locations l ON p.unicode = l.unicode
 """
+
+
+def seats_by_study_length(fact: DataFrame) -> DataFrame:
+    """Rows and seats per degree level and years of study (``stu_time``), null being a value."""
+    return counted_seats(fact, ["level", "stu_time"])
+
+
+SEATS_BY_STUDY_LENGTH_SQL = f"""
+SELECT level, stu_time, count(*) AS n_rows, sum({SEATS_SQL}) AS sum_plan FROM admission_plans GROUP BY level, stu_time
+"""

@@ -195,6 +195,10 @@ def track_share_by_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.track_share_by_province(_fact(spark, tables_dir))
 
 
+def seats_by_study_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.seats_by_study_length(_fact(spark, tables_dir))
+
+
 # Data quality, versions and loading -------------------------------------------------------
 
 
@@ -230,6 +234,10 @@ def province_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.province_coverage(_fact(spark, tables_dir), read_table(spark, tables_dir, "province_names"))
 
 
+def plan_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.plan_revisions(_fact(spark, tables_dir))
+
+
 def major_name_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.major_name_groups(_fact(spark, tables_dir))
 

@@ -221,3 +221,48 @@ def major_name_groups(fact: DataFrame) -> DataFrame:
     return groups.join(sizes, groups["component"] == sizes["group_id"]).select(
         F.col("major_code").alias("m_code"), "group_id", "group_size"
     )
+
+
+def plan_revisions(fact: DataFrame) -> DataFrame:
+    """Records collected more than once: seats of the first and the latest version and the change.
+
+    Per id with two or more collection times: ``n_versions``, ``first_fetched``,
+    ``last_fetched``, ``first_seats``, ``last_seats`` and ``change`` (null when
+    either version has no seats). Rows of one id and time are copies, so each
+    end of the history has one value; ``min``/``max`` over (time, seats) pairs
+    keep the choice deterministic and are combined map-side like any other
+    aggregate.
+    """
+    s = seats("plan")
+    agg = (
+        fact.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(
+            F.count_distinct("fetched_at").alias("n_versions"),
+            F.min(F.struct(F.col("fetched_at").alias("t"), s.alias("s"))).alias("first"),
+            F.max(F.struct(F.col("fetched_at").alias("t"), s.alias("s"))).alias("last"),
+        )
+        .where(F.col("n_versions") >= 2)
+    )
+    return agg.select(
+        "id",
+        "n_versions",
+        F.col("first.t").alias("first_fetched"),
+        F.col("last.t").alias("last_fetched"),
+        F.col("first.s").alias("first_seats"),
+        F.col("last.s").alias("last_seats"),
+        (F.col("last.s") - F.col("first.s")).alias("change"),
+    )
+
+
+PLAN_REVISIONS_SQL = f"""
+WITH v AS (SELECT id, fetched_at, {SEATS_SQL} AS s FROM admission_plans WHERE id IS NOT NULL),
+a AS (SELECT id, count(DISTINCT fetched_at) AS n_versions, min(fetched_at) AS first_fetched,
+             max(fetched_at) AS last_fetched FROM v GROUP BY id HAVING count(DISTINCT fetched_at) >= 2)
+SELECT a.id, a.n_versions, a.first_fetched, a.last_fetched,
+       (SELECT min(s) FROM v WHERE v.id = a.id AND v.fetched_at = a.first_fetched) AS first_seats,
+       (SELECT max(s) FROM v WHERE v.id = a.id AND v.fetched_at = a.last_fetched) AS last_seats,
+       (SELECT max(s) FROM v WHERE v.id = a.id AND v.fetched_at = a.last_fetched)
+       - (SELECT min(s) FROM v WHERE v.id = a.id AND v.fetched_at = a.first_fetched) AS change
+FROM a
+"""
