@@ -221,7 +221,9 @@ def province_major_clusters(fact: DataFrame, k: int = 4, seed: int = 17) -> Data
     mix, seats = _province_features(fact)
     wide = mix.groupBy("city").pivot("feature").agg(F.first("share")).na.fill(0.0)
     feature_cols = [c for c in wide.columns if c != "city"]
-    vectors = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(wide)
+    # One row per province: a bounded input, sorted into one partition so the
+    # seeded k-means sees the same rows in the same order on every run.
+    vectors = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(wide.orderBy("city").coalesce(1))
     n_cities = vectors.count()
     model = KMeans(k=max(1, min(k, n_cities)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).select("city", F.col("cluster").cast("int").alias("cluster"))
