@@ -15,12 +15,13 @@ def complete_against(dim: DataFrame, dim_key: str, totals: DataFrame, totals_key
     return dim.join(totals, dim[dim_key] == totals[totals_key], "left")
 
 
-def attach_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row result (a global aggregate) to every row.
+def scalar_value(one_row: DataFrame, column: str) -> Column:
+    """The value of ``column`` in a one-row result (a global aggregate), as a column.
 
-    A global aggregate has exactly one row, so broadcasting it is bounded.
+    Planned as a scalar subquery: Spark computes it once and uses the value
+    in every task, with no join.
     """
-    return df.crossJoin(F.broadcast(scalar))
+    return one_row.select(column).scalar()
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

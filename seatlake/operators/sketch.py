@@ -73,8 +73,6 @@ def heavy_hitters(
         .groupBy(key)
         .agg(F.sum(weight).alias("weight_sum"))
     )
-    return (
-        exact.crossJoin(F.broadcast(total))
-        .where(F.col("weight_sum") >= F.lit(min_share) * F.col("_total"))
-        .select(key, "weight_sum")
+    return exact.where(F.col("weight_sum") >= F.lit(min_share) * total.select("_total").scalar()).select(
+        key, "weight_sum"
     )

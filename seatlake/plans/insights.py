@@ -155,8 +155,9 @@ def track_inference(fact: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("n", "track")).alias("best"), F.sum("n").alias("total"))
         .select(F.col("best.track").alias("national_track"), (F.col("best.n") / F.col("total")).alias("national_conf"))
     )
-    # One row: a bounded broadcast.
-    out = out.crossJoin(F.broadcast(national))
+    out = out.withColumn("national_track", national.select("national_track").scalar()).withColumn(
+        "national_conf", national.select("national_conf").scalar()
+    )
     levels = [label for label, _ in EVIDENCE_LEVELS] + ["national"]
     inferred = F.coalesce(F.col("track"), *[F.col(f"{label}_track") for label in levels])
     method = F.when(F.col("track").isNotNull(), F.lit("respelled"))

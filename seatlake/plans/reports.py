@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.operators.aggregate import bottom_k, sum_global, top_k
-from seatlake.operators.join import attach_scalar, complete_against, ratio, restrict_to_list
+from seatlake.operators.join import complete_against, ratio, restrict_to_list, scalar_value
 from seatlake.plans.common import LIBERAL_ARTS, SCIENCE, SEATS, SEATS_SQL, seat_sum, valid_code, with_seats
 
 
@@ -192,8 +192,8 @@ def list_share(
     """Seats of each listed university and its fraction of the unfiltered national total.
 
     Rows pair with every list entry of the same exact name, so a name listed
-    twice counts twice. Per-university totals are aggregated before the join
-    and the one-row national total is attached by a bounded broadcast.
+    twice counts twice. Per-university totals are aggregated before the join;
+    the national total is a scalar subquery, computed once.
     """
     per_uni = totals if totals is not None else university_totals(fact)
     # The national total reads only the plan column.
@@ -203,9 +203,7 @@ def list_share(
         .groupBy("uniname")
         .agg(F.sum("plan_sum").alias(seats_col))
     )
-    return attach_scalar(listed, national).select(
-        "uniname", seats_col, ratio(seats_col, "number1").alias(ratio_col)
-    )
+    return listed.select("uniname", seats_col, ratio(seats_col, scalar_value(national, "number1")).alias(ratio_col))
 
 
 def share_985(fact: DataFrame, list_985: DataFrame, total: DataFrame | None = None, totals=None) -> DataFrame:

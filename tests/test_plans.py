@@ -34,7 +34,7 @@ def plan_text(df) -> str:
 def test_no_python_and_no_cartesian(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-    assert "CartesianProduct" not in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
 def test_top_k_is_take_ordered(spark):
