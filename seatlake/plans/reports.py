@@ -36,11 +36,14 @@ def major_name_pairs(fact: DataFrame) -> DataFrame:
     """Every (code, name) pair of the fact, sorted by code then name, nulls first.
 
     A total order over the whole fact: Spark range-partitions on the sort keys
-    and sorts each range in parallel.
+    and sorts each range in parallel. Equal pairs may come in any order, so a
+    row id is added as a last sort key; a pair held by a third of all rows is
+    then split over several ranges instead of landing in one task.
     """
-    return fact.select(F.col("major_code").alias("m_code"), F.col("profess").alias("m_name")).orderBy(
-        F.col("m_code").asc_nulls_first(), F.col("m_name").asc_nulls_first()
+    pairs = fact.select(
+        F.col("major_code").alias("m_code"), F.col("profess").alias("m_name"), F.monotonically_increasing_id().alias("_row")
     )
+    return pairs.orderBy(F.col("m_code").asc_nulls_first(), F.col("m_name").asc_nulls_first(), "_row").drop("_row")
 
 
 MAJOR_NAME_PAIRS_SQL = """

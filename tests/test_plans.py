@@ -50,3 +50,22 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_per_group_rank_limits_before_shuffle(spark):
     text = plan_text(jobs.top_universities_by_province(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in text
+
+
+def test_sorted_pairs_split_a_hot_pair(spark):
+    from pyspark.sql import functions as F
+
+    from seatlake.plans import reports
+
+    # A third of the rows share one (code, name) pair.
+    rows = [("010101", "哲学")] * 3000 + [(f"{i:06d}", f"n{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "major_code string, profess string").repartition(4)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = reports.major_name_pairs(df)
+        sizes = [r["count"] for r in out.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()]
+        ordered = [(r.m_code, r.m_name) for r in out.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(sizes) < 0.5 * sum(sizes)
+    assert ordered == sorted(ordered)
