@@ -83,3 +83,29 @@ def test_jdbc_export_appends_and_import_doubles(spark):
     twice = import_database_table(spark, url, "locations", ns, "target", DERBY_READ)
     assert twice.count() == 8
     assert sorted(set(tuple(r) for r in twice.collect())) == sorted(tuple(r) for r in df.collect())
+
+
+def test_read_delimited_file_keeps_blank_lines_and_empty_fields(spark):
+    from seatlake.sources.delimited import read_delimited
+
+    folder = tempfile.mkdtemp(prefix="txt-")
+    with open(os.path.join(folder, "part.txt"), "w", encoding="utf-8") as f:
+        f.write('甲\t\t\\N\n"乙\t丙"\t丁\n\nshort\n1\t2\t3\t4\n')
+    got = [tuple(r) for r in read_delimited(spark, folder, ["a", "b", "c"]).collect()]
+    assert sorted(got, key=str) == sorted(
+        [("甲", "", None), ('"乙', '丙"', "丁"), ("", None, None), ("short", None, None), ("1", "2", "3")], key=str
+    )
+
+
+def test_loading_the_same_lines_twice_appends_twice(spark):
+    from seatlake.plans.loading import load_plan_lines
+
+    ns, where = _namespace()
+    spark.sql(f"CREATE DATABASE {ns} LOCATION '{where}'")
+    line = "\t".join(["v"] * 17 + ["\\N"])
+    lines = spark.createDataFrame([(1, "f", line), (2, "f", "")], "line_id bigint, file_name string, line string")
+    load_plan_lines(spark, lines, ns, "fact")
+    table = load_plan_lines(spark, lines, ns, "fact")
+    assert table.count() == 4
+    assert all(t == "string" for _, t in table.dtypes)
+    assert table.where(F.col("unicode").isNull() & (F.col("id") == "v")).count() == 2
