@@ -21,8 +21,10 @@ def build_session(
 
     On a cluster, size ``spark.sql.shuffle.partitions`` to the data (about
     128-256 MB per partition after the scan); AQE then coalesces small
-    partitions and splits skewed ones at run time. ``checkpoint_dir`` must be
-    a folder every executor can reach.
+    partitions and splits skewed ones at run time. Streaming state lives in
+    RocksDB, so large duplicate-removal state spills to local disk instead
+    of filling executor memory. ``checkpoint_dir`` must be a folder every
+    executor can reach.
     """
     builder = SparkSession.builder
     if checkpoint_dir:
@@ -37,6 +39,10 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.driver.memory", "16g")
         .getOrCreate()
     )
