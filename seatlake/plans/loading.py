@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seatlake.schema import LOOKUP_COLUMNS, RAW_FACT_SCHEMA, TEXT_COLUMNS
+from seatlake.schema import LOOKUP_COLUMNS, RAW_FACT_SCHEMA, TEXT_COLUMNS, lookup_schema
 from seatlake.sources.delimited import field_count, parse_delimited
 from seatlake.sources.stored import append_to_table
 
@@ -123,7 +123,7 @@ def read_lookup_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     parts = []
     for list_name, cols in LOOKUP_COLUMNS.items():
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+        schema = lookup_schema(list_name)
         path = os.path.join(tables_dir, f"{list_name}.parquet")
         try:
             df = spark.read.schema(schema).parquet(path)

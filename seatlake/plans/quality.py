@@ -51,12 +51,12 @@ FROM admission_plans"""
     for c in TEXT_COLUMNS
 )
 
-# Quarantine rules, first match wins: no seats, no university, no usable major code.
-BAD_ROW_RULES = ("plan", "university", "major")
-
-
 def bad_row_reason(fact: DataFrame):
-    """Column: the first failed rule of a fact row, or null for a good row."""
+    """Column: the first failed rule of a fact row, or null for a good row.
+
+    Rules in order: 'plan' (no seats), 'university' (no university name),
+    'major' (no usable major code).
+    """
     code = F.col("major_code")
     uni = F.col("uniname")
     return first_reason(
@@ -84,12 +84,6 @@ WHERE ({SEATS_SQL}) IS NULL OR uniname IS NULL OR uniname = '' OR major_code IS
 """
 
 
-def split_bad_plans(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows, bad rows with every column and ``reason``)."""
-    tagged = fact.withColumn("reason", bad_row_reason(fact))
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-
-
 # Partition value of the good rows in a routed fact.
 CLEAN = "clean"
 

@@ -16,14 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatlake.operators.aggregate import bottom_k, sum_global, top_k
+from seatlake.operators.aggregate import bottom_k, sum_by_key, sum_global, top_k
 from seatlake.operators.join import complete_against, ratio, restrict_to_list, scalar_value
 from seatlake.plans.common import LIBERAL_ARTS, SCIENCE, SEATS, SEATS_SQL, seat_sum, valid_code, with_seats
 
 
 def seats_by_source(fact: DataFrame) -> DataFrame:
     """Seats offered to students of each source province (non-null ``city``)."""
-    return with_seats(fact.where(F.col("city").isNotNull())).groupBy("city").agg(seat_sum("sum_plan"))
+    return sum_by_key(with_seats(fact.where(F.col("city").isNotNull())), ["city"], SEATS, "sum_plan")
 
 
 SEATS_BY_SOURCE_SQL = f"""
@@ -137,7 +137,7 @@ LEFT JOIN ({SEATS_BY_SOURCE_SQL}) s ON p.p_name = s.city
 
 def university_totals(fact: DataFrame) -> DataFrame:
     """Seats per non-null university name (``uniname``, ``plan_sum``)."""
-    return with_seats(fact.where(F.col("uniname").isNotNull())).groupBy("uniname").agg(seat_sum("plan_sum"))
+    return sum_by_key(with_seats(fact.where(F.col("uniname").isNotNull())), ["uniname"], SEATS, "plan_sum")
 
 
 def top_universities(fact: DataFrame, k: int = 10, totals: DataFrame | None = None) -> DataFrame:

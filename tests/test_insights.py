@@ -66,3 +66,10 @@ def test_province_clusters_cover_each_province_once(spark, fact):
     assert {r.cluster for r in got} <= {0, 1, 2}
     again = {r.city: r.cluster for r in insights.province_major_clusters(fact, k=3).collect()}
     assert again == {r.city: r.cluster for r in got}
+
+
+def test_province_mix_shares(spark, fact):
+    mix = insights.province_mix(fact)
+    sums = mix.groupBy("city", F.split("feature", ":")[0].alias("kind")).agg(F.sum("share").alias("total")).collect()
+    assert sums
+    assert all(0 < r.total <= 1 + 1e-9 for r in sums)
