@@ -211,8 +211,10 @@ def local_admission_share(fact: DataFrame, locations: DataFrame) -> DataFrame:
         .groupBy("uniname", "city")
         .agg(seat_sum("s"))
     )
-    home = locations.where(F.col("city").isNotNull()).select(
-        F.col("uni_name").alias("uniname"), F.col("city").alias("home_city")
+    home = (
+        locations.where(F.col("city").isNotNull())
+        .select(F.col("uni_name").alias("uniname"), F.col("city").alias("home_city"))
+        .distinct()
     )
     joined = per_city.join(home, "uniname", "inner")
     return (
