@@ -69,3 +69,31 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder below the work root for one run of a job."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024, max_partitions: int = 100_000) -> dict[str, str]:
+    """SQL settings sized for a fact of ``input_bytes`` on disk.
+
+    Scans split into ``partition_bytes`` pieces; shuffles start with one
+    partition per ``partition_bytes`` of input (at least 200) and adaptive
+    execution coalesces them after the map-side aggregation has shrunk the
+    data, and splits any partition five times larger than the median
+    (a hot province or university after a join).
+    """
+    shuffle = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
+def apply_scale_conf(spark: SparkSession, input_bytes: int) -> None:
+    """Set :func:`scale_conf` on a running session (all are runtime SQL settings)."""
+    for key, value in scale_conf(input_bytes).items():
+        spark.conf.set(key, value)

@@ -60,3 +60,11 @@ def test_bipartite_components_chain(spark):
     )
     got = sorted(tuple(r) for r in bipartite_components(edges, "code", "name").collect())
     assert got == [("c2", "c2"), ("c3", "c2"), ("c4", "c2"), ("c5", "c2"), ("c9", "c9")]
+
+
+def test_scale_conf_sizes_partitions():
+    from seatlake.session import scale_conf
+
+    assert scale_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(1024**4)["spark.sql.shuffle.partitions"] == "4096"
+    assert scale_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
