@@ -25,6 +25,12 @@ def parse_plan_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFra
     return parse_delimited(lines, TEXT_COLUMNS, line_col="line", sep="\t", keep=keep if keep is not None else ["line_id"])
 
 
+def read_plan_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw plan files as lines: ``file_name`` and ``line`` (blank lines kept, nothing trimmed)."""
+    raw = spark.read.text(path)
+    return raw.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+
+
 def load_plan_lines(spark: SparkSession, lines: DataFrame, namespace: str, table: str) -> DataFrame:
     """Append parsed lines to the stored fact table; loading the same lines again appends them again."""
     rows = parse_plan_lines(lines, keep=[])

@@ -109,3 +109,23 @@ def test_loading_the_same_lines_twice_appends_twice(spark):
     assert table.count() == 4
     assert all(t == "string" for _, t in table.dtypes)
     assert table.where(F.col("unicode").isNull() & (F.col("id") == "v")).count() == 2
+
+
+def test_plan_files_load_into_the_fact(spark):
+    from seatlake.plans.loading import load_plan_lines, read_plan_files
+
+    folder = tempfile.mkdtemp(prefix="plans-")
+    good = "\t".join(["1", "\\N", "系", "11", "甲省", "理工", "工学", "080101K", "4", "本科一批", "正常", "普通类",
+                      "2021", "本科", '力学"实验"', " 5", "A大学", "10001"])
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8") as f:
+        f.write(good + "\n\n")
+    with open(os.path.join(folder, "b.txt"), "w", encoding="utf-8") as f:
+        f.write("short\tline\n")
+    lines = read_plan_files(spark, folder)
+    assert sorted(r.file_name for r in lines.collect()) == ["a.txt", "a.txt", "b.txt"]
+    ns, where = _namespace()
+    spark.sql(f"CREATE DATABASE {ns} LOCATION '{where}'")
+    fact = load_plan_lines(spark, lines, ns, "fact")
+    row = fact.where(F.col("id") == "1").first()
+    assert row.sid is None and row.plan == " 5" and row.profess == '力学"实验"' and row.unicode == "10001"
+    assert fact.count() == 3
