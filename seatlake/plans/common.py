@@ -20,7 +20,13 @@ PLAN_YEARS = ("2019", "2020", "2021")
 
 
 def with_seats(fact: DataFrame) -> DataFrame:
-    """The fact with a ``_seats`` double column (null when the row has no seats)."""
+    """The fact with a ``_seats`` double column (null when the row has no seats).
+
+    Input that already carries ``_seats`` (such as a seat cube) is returned
+    as it is.
+    """
+    if SEATS in fact.columns:
+        return fact
     return fact.withColumn(SEATS, seats("plan"))
 
 

@@ -21,6 +21,23 @@ from seatlake.operators.join import complete_against, ratio, restrict_to_list, s
 from seatlake.plans.common import LIBERAL_ARTS, SCIENCE, SEATS, SEATS_SQL, seat_sum, valid_code, with_seats
 
 
+# Grain of the seat cube: every national report groups by a subset of these.
+CUBE_KEYS = ["city", "subject", "major_code", "uniname"]
+
+
+def seat_cube(fact: DataFrame) -> DataFrame:
+    """Seats and smallest major name per (province, track, code, university).
+
+    Every national report is a re-aggregation of this cube: sums of its
+    ``_seats`` equal sums over the fact (a cell without seats is null, like
+    a group without seats), and the smallest of its ``profess`` values is
+    the smallest name of the fact. Its size is bounded by the combinations
+    that occur, not by the rows, so a reporting run scans the fact once and
+    derives every report from the cube.
+    """
+    return with_seats(fact).groupBy(*CUBE_KEYS).agg(F.min("profess").alias("profess"), F.sum(SEATS).alias(SEATS))
+
+
 def seats_by_source(fact: DataFrame) -> DataFrame:
     """Seats offered to students of each source province (non-null ``city``)."""
     return sum_by_key(with_seats(fact.where(F.col("city").isNotNull())), ["city"], SEATS, "sum_plan")
