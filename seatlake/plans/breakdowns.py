@@ -327,10 +327,12 @@ def counted_seats(fact: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def seats_by_batch_level(fact: DataFrame) -> DataFrame:
+    """Rows and seats per degree level and admission batch, null being a value."""
     return counted_seats(fact, ["level", "batch"])
 
 
 def training_type_seats(fact: DataFrame) -> DataFrame:
+    """Rows and seats per training type and plan status (joint programmes, special plans), null being a value."""
     return counted_seats(fact, ["type", "state"])
 
 

@@ -357,24 +357,28 @@ def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_load_plan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream plan lines into a parsed fact table, exactly once; return the stored rows."""
     out, checkpoint = _stream_folders(spark, "stream-lines")
     stream_jobs.load_plan_files(spark, tables_dir, out, checkpoint, file_glob="plan_lines.parquet")
     return spark.read.parquet(out)
 
 
 def stream_seats_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream plan records into running seats per source province; return the result table."""
     out, checkpoint = _stream_folders(spark, "stream-sources")
     stream_jobs.seats_by_source(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
     return spark.read.parquet(out)
 
 
 def stream_daily_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream plan records into rows and seats per collection day and track; return the result table."""
     out, checkpoint = _stream_folders(spark, "stream-daily")
     stream_jobs.daily_seats(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
     return spark.read.parquet(out)
 
 
 def stream_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream plan records, storing each distinct record once; return the stored rows."""
     out, checkpoint = _stream_folders(spark, "stream-dedupe")
     stream_jobs.dedupe_rows(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
     return spark.read.parquet(out)

@@ -15,10 +15,12 @@ def universities_per_province(located: DataFrame) -> DataFrame:
 
 
 def province_985_count(province_985: DataFrame) -> DataFrame:
+    """Distinct 985 universities located in each province."""
     return universities_per_province(province_985)
 
 
 def province_211_count(province_211: DataFrame) -> DataFrame:
+    """Distinct 211 universities located in each province."""
     return universities_per_province(province_211)
 
 

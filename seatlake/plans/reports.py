@@ -175,10 +175,12 @@ def track_seats(fact: DataFrame, track: str, name: str) -> DataFrame:
 
 
 def liberal_arts_seats(fact: DataFrame) -> DataFrame:
+    """National seats in the liberal-arts track (exact spelling ``文史``): ``subject``, ``la_sum``."""
     return track_seats(fact, LIBERAL_ARTS, "la_sum")
 
 
 def science_seats(fact: DataFrame) -> DataFrame:
+    """National seats in the science track (exact spelling ``理工``): ``subject``, ``s_sum``."""
     return track_seats(fact, SCIENCE, "s_sum")
 
 
@@ -227,10 +229,12 @@ def list_share(
 
 
 def share_985(fact: DataFrame, list_985: DataFrame, total: DataFrame | None = None, totals=None) -> DataFrame:
+    """Seats of each 985 university and its fraction of all seats nationwide."""
     return list_share(fact, list_985, "cnt_985", "whole_ratio_985", total, totals)
 
 
 def share_211(fact: DataFrame, list_211: DataFrame, total: DataFrame | None = None, totals=None) -> DataFrame:
+    """Seats of each 211 university and its fraction of all seats nationwide."""
     return list_share(fact, list_211, "cnt_211", "whole_ratio_211", total, totals)
 
 
