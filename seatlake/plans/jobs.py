@@ -381,7 +381,7 @@ def stream_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream plan records, storing each distinct record once; return the stored rows."""
     out, checkpoint = _stream_folders(spark, "stream-dedupe")
     stream_jobs.dedupe_rows(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
-    return spark.read.parquet(out)
+    return stream_jobs.read_deduped(spark, out)
 
 
 # Forecasts, inference and clusters -------------------------------------------------------

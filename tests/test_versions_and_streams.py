@@ -83,7 +83,9 @@ def test_streams_survive_restarts(spark):
     assert_same_rows([tuple(r) for r in spark.read.parquet(sums).collect()], [("甲", 17.0), ("乙", None)])
     expected_daily = [(datetime.date(2021, 7, 3), "理工", 4, 15.0), (datetime.date(2021, 7, 1), "理工", 1, 2.0), (datetime.date(2021, 7, 4), "理工", 1, 3.0)]
     assert_same_rows([tuple(r) for r in spark.read.parquet(daily).collect()], expected_daily)
-    assert spark.read.parquet(dedup).count() == whole.distinct().count() == 4
+    stored = stream_jobs.read_deduped(spark, dedup)
+    assert stored.count() == whole.distinct().count() == 4
+    assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in whole.distinct().collect()])
 
 
 def test_routed_fact_splits_clean_and_quarantine(spark):
@@ -96,3 +98,19 @@ def test_routed_fact_splits_clean_and_quarantine(spark):
     assert sorted(r.id for r in quality.read_clean(spark, path).collect()) == ["1"]
     bad = sorted((r.id, r.reason) for r in quality.read_quarantine(spark, path).collect())
     assert bad == [("2", "plan"), ("3", "university")]
+
+
+def test_stream_dedupe_with_hot_copies_across_batches(spark):
+    root = tempfile.mkdtemp(prefix="hot-")
+    source, target, checkpoint = (os.path.join(root, n) for n in ("in", "out", "ck"))
+    hot = ("9", "甲", "5", 2)
+    first = _fact(spark, [hot] * 300 + [("1", "乙", "1", 1), (None, None, None, 1), (None, None, None, 1)])
+    second = _fact(spark, [hot] * 200 + [("2", "丙", "2", 3), (None, None, None, 1)])
+    _arrive(source, first)
+    stream_jobs.dedupe_rows(spark, source, target, checkpoint, max_files=1)
+    _arrive(source, second)
+    stream_jobs.dedupe_rows(spark, source, target, checkpoint, max_files=1)
+    stream_jobs.dedupe_rows(spark, source, target, checkpoint, max_files=1)
+    got = stream_jobs.read_deduped(spark, target)
+    expected = first.unionByName(second).distinct()
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
