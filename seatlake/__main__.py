@@ -3,7 +3,7 @@
     python -m seatlake JOB TABLES_DIR [--out PATH] [--format parquet|csv|report] [--show N]
 
 ``JOB`` is any job of :mod:`seatlake.plans.jobs` (``python -m seatlake --list``
-prints them). Without ``--out`` the first rows are shown. ``report`` writes
+prints them). Without ``--out`` the first rows are shown; ``--out`` must not exist yet. ``report`` writes
 headerless report files (see :mod:`seatlake.sources.sinks`).
 """
 
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.format == "report":
         sinks.write_report_csv(result, args.out, [c for c in result.columns if "ratio" in c or "share" in c])
     else:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.format(args.format).save(args.out)
     return 0
 
 

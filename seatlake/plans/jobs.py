@@ -367,14 +367,14 @@ def stream_seats_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream plan records into running seats per source province; return the result table."""
     out, checkpoint = _stream_folders(spark, "stream-sources")
     stream_jobs.seats_by_source(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
-    return spark.read.parquet(out)
+    return stream_jobs.read_result(spark, out)
 
 
 def stream_daily_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream plan records into rows and seats per collection day and track; return the result table."""
     out, checkpoint = _stream_folders(spark, "stream-daily")
     stream_jobs.daily_seats(spark, tables_dir, out, checkpoint, file_glob="admission_plans.parquet")
-    return spark.read.parquet(out)
+    return stream_jobs.read_result(spark, out)
 
 
 def stream_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

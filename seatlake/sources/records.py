@@ -24,8 +24,11 @@ def _bucket(key: str, buckets: int):
 
 
 def write_records(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """Create (or overwrite) the record table at ``path``."""
-    df.withColumn(BUCKET, _bucket(key, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Create the record table at the new path ``path`` with ``buckets`` buckets.
+
+    Later upserts must use the same number of buckets.
+    """
+    df.withColumn(BUCKET, _bucket(key, buckets)).write.partitionBy(BUCKET).parquet(path)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -80,9 +80,9 @@ def test_streams_survive_restarts(spark):
     run_all()
     run_all()  # a restart with nothing new changes nothing
     whole = early.unionByName(late)
-    assert_same_rows([tuple(r) for r in spark.read.parquet(sums).collect()], [("甲", 17.0), ("乙", None)])
+    assert_same_rows([tuple(r) for r in stream_jobs.read_result(spark, sums).collect()], [("甲", 17.0), ("乙", None)])
     expected_daily = [(datetime.date(2021, 7, 3), "理工", 4, 15.0), (datetime.date(2021, 7, 1), "理工", 1, 2.0), (datetime.date(2021, 7, 4), "理工", 1, 3.0)]
-    assert_same_rows([tuple(r) for r in spark.read.parquet(daily).collect()], expected_daily)
+    assert_same_rows([tuple(r) for r in stream_jobs.read_result(spark, daily).collect()], expected_daily)
     stored = stream_jobs.read_deduped(spark, dedup)
     assert stored.count() == whole.distinct().count() == 4
     assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in whole.distinct().collect()])
