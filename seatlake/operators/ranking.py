@@ -11,7 +11,8 @@ task. :func:`running_share` instead computes a distributed prefix sum:
    table;
 4. add each range's offsets to the running count and sum inside the range.
 
-Only the per-range summaries (as many rows as ranges) are broadcast.
+Only the per-range summaries (as many rows as ranges) are broadcast, and
+only they pass through a window without partitions.
 """
 
 from __future__ import annotations
@@ -40,9 +41,11 @@ def running_share(
     """
     spark = df.sparkSession
     work_root(spark)
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the ranges to the
+    # data (adjacent ranges are merged, so their order is kept).
+    ranged = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
     laid_out = (
-        df.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_range", F.spark_partition_id())
         .checkpoint(eager=True)
