@@ -7,8 +7,10 @@ nodes, and every left node takes the smallest label among its right values.
 Labels only decrease, and the loop stops when a round changes none, at
 which point each left node holds the smallest node of its component.
 
-Each round is two grouped ``min`` aggregations and joins - all shuffles,
-no per-node Python. The driver only counts changed labels. Labels are
+Each round is two grouped ``min`` aggregations and joins, plus a pointer
+jump (every node also takes the label of its label), so long chains
+collapse in a logarithmic number of rounds - all shuffles, no per-node
+Python. The driver only counts changed labels. Labels are
 checkpointed every round, so lineage stays one round long and a lost
 executor recomputes at most one round.
 """
@@ -36,7 +38,14 @@ def bipartite_components(
                 labels.join(proposed, "l", "left")
                 .select("l", F.least("label", F.coalesce("proposed", "label")).alias("label"))
             )
-            updated = updated.checkpoint(eager=True)
+            # Pointer jumping: a label is itself a node, so take its label too.
+            # Along a chain the reach doubles each round instead of growing by one.
+            of_label = updated.select(F.col("l").alias("_node"), F.col("label").alias("_next"))
+            updated = (
+                updated.join(of_label, F.col("label") == F.col("_node"), "left")
+                .select("l", F.least("label", F.coalesce("_next", "label")).alias("label"))
+                .checkpoint(eager=True)
+            )
             changed = updated.join(labels.withColumnRenamed("label", "old"), "l").where(
                 F.col("label") != F.col("old")
             ).limit(1).count()

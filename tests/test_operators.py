@@ -68,3 +68,11 @@ def test_scale_conf_sizes_partitions():
     assert scale_conf(100 * 1024**4)["spark.sql.shuffle.partitions"] == "100000"
     assert scale_conf(1024**4)["spark.sql.shuffle.partitions"] == "4096"
     assert scale_conf(10 * 1024**2)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_bipartite_components_long_chain(spark):
+    n = 40
+    edges = [(f"c{i:03d}", f"n{i:03d}") for i in range(n)] + [(f"c{i + 1:03d}", f"n{i:03d}") for i in range(n - 1)]
+    df = spark.createDataFrame(edges, "code string, name string")
+    got = bipartite_components(df, "code", "name", max_rounds=12).collect()
+    assert len(got) == n and {r.component for r in got} == {"c000"}
