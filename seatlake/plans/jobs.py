@@ -27,6 +27,11 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_admissions(spark, tables_dir)
 
 
+def _namespace(folder: str) -> str:
+    """A catalog namespace named after a run folder."""
+    return "seatlake_" + os.path.basename(folder).replace("-", "_")
+
+
 def seats_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.seats_by_source(_fact(spark, tables_dir))
 
@@ -261,7 +266,7 @@ def load_plan_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the parsed plan lines to a stored fact table; return the parsed lines with their ids."""
     lines = read_plan_lines(spark, tables_dir)
     folder = run_folder(spark, "fact")
-    namespace = "seatlake_" + os.path.basename(folder).replace("-", "_")
+    namespace = _namespace(folder)
     ensure_namespace(spark, namespace, folder)
     loading.load_plan_lines(spark, lines, namespace, "admissions")
     return loading.parse_plan_lines(lines)
@@ -276,12 +281,17 @@ def incremental_load_new_files(spark: SparkSession, tables_dir: str) -> DataFram
     return loading.load_new_files(spark, lines, target, ledger)
 
 
-def merge_plan_versions(spark: SparkSession, tables_dir: str, cutoff: str = "2021-07-15 00:00:00") -> DataFrame:
-    """Store the latest versions collected before ``cutoff``, then upsert the records collected since."""
+def merge_plan_versions(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2021-07-15 00:00:00", buckets: int = 64
+) -> DataFrame:
+    """Store the latest versions collected before ``cutoff``, then upsert the records collected since.
+
+    ``buckets`` fixes the record table's layout; a batch rewrites only the
+    buckets its ids fall into.
+    """
     fact = _fact(spark, tables_dir)
     at = F.lit(cutoff).cast("timestamp_ntz")
     path = os.path.join(run_folder(spark, "records"), "plan_records")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     write_records(quality.latest_plan_version(fact.where(F.col("fetched_at") < at)), path, "id", buckets)
     return upsert_records(spark, fact.where(F.col("fetched_at") >= at), path, "id", "fetched_at", buckets)
 
@@ -293,10 +303,6 @@ def read_lookup_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stored reports and report files ---------------------------------------------------------
 
 
-def _namespace(folder: str) -> str:
-    return "seatlake_" + os.path.basename(folder).replace("-", "_")
-
-
 def store_report_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store seats by source province as a commented table in a new namespace, unless present."""
     folder = run_folder(spark, "reports")
