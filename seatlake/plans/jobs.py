@@ -282,7 +282,7 @@ def incremental_load_new_files(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def merge_plan_versions(
-    spark: SparkSession, tables_dir: str, cutoff: str = "2021-07-15 00:00:00", buckets: int = 64
+    spark: SparkSession, tables_dir: str, cutoff: str = "2021-07-15 00:00:00", buckets: int = 16
 ) -> DataFrame:
     """Store the latest versions collected before ``cutoff``, then upsert the records collected since.
 
