@@ -129,3 +129,16 @@ def test_plan_files_load_into_the_fact(spark):
     row = fact.where(F.col("id") == "1").first()
     assert row.sid is None and row.plan == " 5" and row.profess == '力学"实验"' and row.unicode == "10001"
     assert fact.count() == 3
+
+
+def test_catalog_table_export_and_parallel_import(spark):
+    from seatlake.plans.transfer import export_catalog_table
+
+    ns, where = _namespace()
+    # Codes and names made up for the test.
+    rows = [(i, f"大学{i}" if i % 7 else None) for i in range(1, 101)]
+    store_replace(spark, spark.createDataFrame(rows, "code int, name string"), ns, "unis", "c", where)
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    export_catalog_table(spark, f"{ns}.unis", url, "unis", writers=10, properties=DERBY)
+    back = import_database_table(spark, url, "unis", ns, "copy", DERBY_READ, 4, "code", 1, 100)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
