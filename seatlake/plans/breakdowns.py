@@ -126,22 +126,46 @@ WHERE year IS NOT NULL AND subject IS NOT NULL GROUP BY year, subject
 """
 
 
-def year_over_year_seats(fact: DataFrame) -> DataFrame:
-    """Each university's seats per plan year and the change from the year before.
+def _with_previous_year(per_year: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``prev_seats`` (the same keys' seats in the year before, if that year has rows) and ``change``.
 
-    The window runs over at most three aggregated rows per university.
+    The window runs over at most one row per plan year and key.
     """
+    w = Window.partitionBy(*keys).orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev = F.when(prev_year.cast("int") == F.col("year").cast("int") - 1, F.lag("seats").over(w))
+    return per_year.select(*keys, "year", "seats", prev.alias("prev_seats")).withColumn(
+        "change", F.col("seats") - F.col("prev_seats")
+    )
+
+
+def year_over_year_seats(fact: DataFrame) -> DataFrame:
+    """Each university's seats per plan year and the change from the year before."""
     per_year = (
         with_seats(fact.where(F.col("uniname").isNotNull() & F.col("year").isin(*PLAN_YEARS)))
         .groupBy("uniname", "year")
         .agg(seat_sum("seats"))
     )
-    w = Window.partitionBy("uniname").orderBy("year")
-    prev_year = F.lag("year").over(w)
-    prev = F.when(prev_year.cast("int") == F.col("year").cast("int") - 1, F.lag("seats").over(w))
-    return per_year.select("uniname", "year", "seats", prev.alias("prev_seats")).withColumn(
-        "change", F.col("seats") - F.col("prev_seats")
+    return _with_previous_year(per_year, ["uniname"])
+
+
+def province_year_seats(fact: DataFrame) -> DataFrame:
+    """Seats offered to each source province per plan year and the change from the year before."""
+    per_year = (
+        with_seats(fact.where(F.col("city").isNotNull() & F.col("year").isin(*PLAN_YEARS)))
+        .groupBy("city", "year")
+        .agg(seat_sum("seats"))
     )
+    return _with_previous_year(per_year, ["city"])
+
+
+PROVINCE_YEAR_SEATS_SQL = f"""
+WITH y AS (
+  SELECT city, year, sum({SEATS_SQL}) AS seats FROM admission_plans
+  WHERE city IS NOT NULL AND year IN ({_YEARS_SQL}) GROUP BY city, year)
+SELECT a.city, a.year, a.seats, b.seats AS prev_seats, a.seats - b.seats AS change
+FROM y a LEFT JOIN y b ON a.city = b.city AND CAST(b.year AS INTEGER) = CAST(a.year AS INTEGER) - 1
+"""
 
 
 YEAR_OVER_YEAR_SEATS_SQL = f"""

@@ -134,6 +134,10 @@ def year_over_year_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.year_over_year_seats(_fact(spark, tables_dir))
 
 
+def province_year_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.province_year_seats(_fact(spark, tables_dir))
+
+
 def new_majors_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.new_majors_by_year(_fact(spark, tables_dir))
 
