@@ -69,3 +69,28 @@ def test_provinces_and_null_province_add_up(spark, data):
         assert not parts
     else:
         assert abs(sum(parts) - total) < 1e-9
+
+
+def _python_seats(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    stripped = text.strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", stripped, flags=re.ASCII):
+        return None
+    value = float(stripped)
+    return value if math.isfinite(value) else None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(alphabet="0123456789.eE+- \t\nNaIifd人１x", max_size=8), min_size=1, max_size=200))
+def test_seat_parser_matches_python(spark, texts):
+    from seatlake.functions.seats import seats
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, plan string")
+    got = {r.i: r.s for r in df.select("i", seats("plan").alias("s")).collect()}
+    for i, t in enumerate(texts):
+        expected = _python_seats(t)
+        assert got[i] == expected, (t, got[i], expected)
