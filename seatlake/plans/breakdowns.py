@@ -396,7 +396,11 @@ def plan_size_histogram(fact: DataFrame) -> DataFrame:
     for (label, _), (_, upper) in zip(PLAN_BINS, PLAN_BINS[1:]):
         bin_col = bin_col.when(s < F.lit(upper), F.lit(label))
     bin_col = bin_col.otherwise(F.lit(PLAN_BINS[-1][0]))
-    return with_seats(fact).groupBy(bin_col.alias("bin")).agg(F.count(F.lit(1)).alias("n_rows"), F.sum(s).alias("seats"))
+    return (
+        with_seats(fact)
+        .groupBy(bin_col.alias("bin"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(s).alias("seats"))
+    )
 
 
 PLAN_SIZE_HISTOGRAM_SQL = f"""

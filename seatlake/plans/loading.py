@@ -22,7 +22,8 @@ FIELD_COUNT = len(TEXT_COLUMNS)
 
 def parse_plan_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Split each tab-delimited line into the 18 text columns (``\\N`` is null, nothing trimmed)."""
-    return parse_delimited(lines, TEXT_COLUMNS, line_col="line", sep="\t", keep=keep if keep is not None else ["line_id"])
+    carried = keep if keep is not None else ["line_id"]
+    return parse_delimited(lines, TEXT_COLUMNS, line_col="line", sep="\t", keep=carried)
 
 
 def read_plan_files(spark: SparkSession, path: str) -> DataFrame:

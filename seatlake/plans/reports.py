@@ -58,7 +58,9 @@ def major_name_pairs(fact: DataFrame) -> DataFrame:
     then split over several ranges instead of landing in one task.
     """
     pairs = fact.select(
-        F.col("major_code").alias("m_code"), F.col("profess").alias("m_name"), F.monotonically_increasing_id().alias("_row")
+        F.col("major_code").alias("m_code"),
+        F.col("profess").alias("m_name"),
+        F.monotonically_increasing_id().alias("_row"),
     )
     return pairs.orderBy(F.col("m_code").asc_nulls_first(), F.col("m_name").asc_nulls_first(), "_row").drop("_row")
 

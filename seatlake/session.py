@@ -71,7 +71,9 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024, max_partitions: int = 100_000) -> dict[str, str]:
+def scale_conf(
+    input_bytes: int, partition_bytes: int = 256 * 1024 * 1024, max_partitions: int = 100_000
+) -> dict[str, str]:
     """SQL settings sized for a fact of ``input_bytes`` on disk.
 
     Scans split into ``partition_bytes`` pieces; shuffles start with one

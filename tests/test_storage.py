@@ -73,7 +73,9 @@ def test_warehouse_text_round_trip_into_database(spark):
 
 def test_jdbc_export_appends_and_import_doubles(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
-    df = spark.createDataFrame([("10001", "甲大学", None), ("10002", "乙学院(南校区)", "乙省")], "unicode string, uni_name string, city string")
+    df = spark.createDataFrame(
+        [("10001", "甲大学", None), ("10002", "乙学院(南校区)", "乙省")], "unicode string, uni_name string, city string"
+    )
     jdbc.write_table(df, url, "locations", writers=10, properties=DERBY)
     jdbc.write_table(df, url, "locations", writers=1, properties=DERBY)
     assert jdbc.read_table(spark, url, "locations", DERBY_READ).count() == 4

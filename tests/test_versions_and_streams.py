@@ -40,7 +40,8 @@ def test_upsert_replaces_newer_inserts_new_and_is_idempotent(spark):
 
 
 def test_latest_version_keeps_distinct_ties(spark):
-    fact = _fact(spark, [("1", "甲", "5", 2), ("1", "乙", "5", 2), ("1", "甲", "5", 2), ("1", "甲", "4", 1), (None, "甲", "1", 9)])
+    rows = [("1", "甲", "5", 2), ("1", "乙", "5", 2), ("1", "甲", "5", 2), ("1", "甲", "4", 1), (None, "甲", "1", 9)]
+    fact = _fact(spark, rows)
     got = sorted((r.id, r.city) for r in quality.latest_plan_version(fact).collect())
     assert got == [("1", "乙"), ("1", "甲")]
 
@@ -81,7 +82,11 @@ def test_streams_survive_restarts(spark):
     run_all()  # a restart with nothing new changes nothing
     whole = early.unionByName(late)
     assert_same_rows([tuple(r) for r in stream_jobs.read_result(spark, sums).collect()], [("甲", 17.0), ("乙", None)])
-    expected_daily = [(datetime.date(2021, 7, 3), "理工", 4, 15.0), (datetime.date(2021, 7, 1), "理工", 1, 2.0), (datetime.date(2021, 7, 4), "理工", 1, 3.0)]
+    expected_daily = [
+        (datetime.date(2021, 7, 3), "理工", 4, 15.0),
+        (datetime.date(2021, 7, 1), "理工", 1, 2.0),
+        (datetime.date(2021, 7, 4), "理工", 1, 3.0),
+    ]
     assert_same_rows([tuple(r) for r in stream_jobs.read_result(spark, daily).collect()], expected_daily)
     stored = stream_jobs.read_deduped(spark, dedup)
     assert stored.count() == whole.distinct().count() == 4
