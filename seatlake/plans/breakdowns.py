@@ -46,10 +46,13 @@ WHERE city IS NOT NULL AND subject IS NOT NULL GROUP BY city, subject
 def seats_rollup(fact: DataFrame) -> DataFrame:
     """Seats by (province, track), by province and overall in one result.
 
-    ``rollup`` expands each row to its three grains before the partial
-    aggregation; ``grouping_id`` tells a subtotal from a null key.
+    The fact is first summed per (province, track); only those few rows are
+    expanded to the three grains by ``rollup`` (sums of sums, null when no
+    row has seats), instead of tripling every fact row. ``grouping_id``
+    tells a subtotal from a null key.
     """
-    agg = with_seats(fact).rollup("city", "subject").agg(seat_sum("sum_plan"), F.grouping_id().alias("_g"))
+    base = with_seats(fact).groupBy("city", "subject").agg(seat_sum("sum_plan"))
+    agg = base.rollup("city", "subject").agg(F.sum("sum_plan").alias("sum_plan"), F.grouping_id().alias("_g"))
     grain = (
         F.when(F.col("_g") == 0, F.lit("city_subject")).when(F.col("_g") == 1, F.lit("city")).otherwise(F.lit("all"))
     )
