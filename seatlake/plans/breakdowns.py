@@ -306,15 +306,21 @@ FROM a GROUP BY city
 
 
 def major_offer_breadth(fact: DataFrame) -> DataFrame:
-    """Per valid major code: distinct universities, distinct source provinces, seats."""
-    return (
+    """Per valid major code: distinct universities, distinct source provinces, seats.
+
+    Seats are first summed per (code, university, province), a grain bounded
+    by the combinations that occur; the distinct counts then run over those
+    rows instead of expanding every fact row once per distinct count.
+    """
+    base = (
         with_seats(fact.where(valid_code()))
-        .groupBy(F.col("major_code").alias("m_code"))
-        .agg(
-            F.count_distinct("uniname").alias("n_universities"),
-            F.count_distinct("city").alias("n_provinces"),
-            seat_sum("seats"),
-        )
+        .groupBy(F.col("major_code").alias("m_code"), "uniname", "city")
+        .agg(F.sum(SEATS).alias("s"))
+    )
+    return base.groupBy("m_code").agg(
+        F.count_distinct("uniname").alias("n_universities"),
+        F.count_distinct("city").alias("n_provinces"),
+        F.sum("s").alias("seats"),
     )
 
 
@@ -326,17 +332,22 @@ FROM admission_plans WHERE major_code IS NOT NULL AND major_code <> 'None' GROUP
 
 
 def university_major_count(fact: DataFrame) -> DataFrame:
-    """Per university: distinct valid codes, distinct names, distinct source provinces, seats."""
+    """Per university: distinct valid codes, distinct names, distinct source provinces, seats.
+
+    As in :func:`major_offer_breadth`, seats are first summed per
+    (university, code, name, province) and the distinct counts run over that.
+    """
     code = F.when(valid_code(), F.col("major_code"))
-    return (
+    base = (
         with_seats(fact.where(F.col("uniname").isNotNull()))
-        .groupBy("uniname")
-        .agg(
-            F.count_distinct(code).alias("n_codes"),
-            F.count_distinct("profess").alias("n_names"),
-            F.count_distinct("city").alias("n_provinces"),
-            seat_sum("seats"),
-        )
+        .groupBy("uniname", code.alias("_code"), "profess", "city")
+        .agg(F.sum(SEATS).alias("s"))
+    )
+    return base.groupBy("uniname").agg(
+        F.count_distinct("_code").alias("n_codes"),
+        F.count_distinct("profess").alias("n_names"),
+        F.count_distinct("city").alias("n_provinces"),
+        F.sum("s").alias("seats"),
     )
 
 
