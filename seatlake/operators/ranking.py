@@ -65,6 +65,7 @@ def running_share(
     within = Window.partitionBy("_range").orderBy(*order)
     running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
+        # One row per range: a bounded broadcast.
         laid_out.join(F.broadcast(offsets), "_range")
         .withColumn(rank_col, F.col("_rows_before") + F.row_number().over(within))
         .withColumn(cum_col, F.col("_sum_before") + F.sum(F.coalesce(v, F.lit(0.0))).over(running))

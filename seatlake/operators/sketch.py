@@ -69,6 +69,7 @@ def heavy_hitters(
     positive = df.where(F.col(weight).isNotNull())
     total = positive.agg(F.sum(weight).alias("_total"))
     exact = (
+        # At most ``counters`` keys (a limit): a bounded broadcast.
         positive.join(F.broadcast(candidates), key, "left_semi")
         .groupBy(key)
         .agg(F.sum(weight).alias("weight_sum"))
