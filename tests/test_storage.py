@@ -144,3 +144,13 @@ def test_catalog_table_export_and_parallel_import(spark):
     export_catalog_table(spark, f"{ns}.unis", url, "unis", writers=10, properties=DERBY)
     back = import_database_table(spark, url, "unis", ns, "copy", DERBY_READ, 4, "code", 1, 100)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_missing_lists_read_as_empty(spark):
+    from seatlake.plans.loading import read_lookup_lists
+
+    folder = tempfile.mkdtemp(prefix="lists-")
+    # Two list entries made up for the test; the other lists are absent.
+    spark.createDataFrame([("甲大学",), ("甲大学 ",)], "uni_name string").write.parquet(os.path.join(folder, "list_985.parquet"))
+    got = sorted(tuple(r) for r in read_lookup_lists(spark, folder).collect())
+    assert got == [("list_985", None, "甲大学"), ("list_985", None, "甲大学 ")]
