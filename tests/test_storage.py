@@ -154,3 +154,18 @@ def test_missing_lists_read_as_empty(spark):
     spark.createDataFrame([("甲大学",), ("甲大学 ",)], "uni_name string").write.parquet(os.path.join(folder, "list_985.parquet"))
     got = sorted(tuple(r) for r in read_lookup_lists(spark, folder).collect())
     assert got == [("list_985", None, "甲大学"), ("list_985", None, "甲大学 ")]
+
+
+def test_report_file_reads_back_as_the_report(spark):
+    from seatlake.plans import jobs
+    from tests.conftest import assert_same_rows, data_dir
+
+    lines = [r.line for r in jobs.write_report_csv(spark, data_dir("odd")).collect()]
+    parsed = []
+    for line in lines:
+        name, seats, share = line.rsplit(",", 2)
+        assert "E" not in share and (share == "NULL" or len(share.split(".")[1]) == 20)
+        assert seats == "NULL" or "." not in seats
+        parsed.append((name, None if seats == "NULL" else float(seats), None if share == "NULL" else float(share)))
+    expected = [tuple(r) for r in jobs.share_985(spark, data_dir("odd")).collect()]
+    assert_same_rows(parsed, expected)
