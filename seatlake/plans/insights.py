@@ -95,6 +95,8 @@ EVIDENCE_LEVELS = [
     ("uni_major", ["uniname", "major_code"]),
     ("major_province", ["major_code", "city"]),
     ("major", ["major_code"]),
+    ("category_province", ["sub_type", "city"]),
+    ("category", ["sub_type"]),
     ("university", ["uniname"]),
 ]
 
@@ -111,8 +113,9 @@ def _spelled_track(col) -> F.Column:
 def _majority_track(fine: DataFrame, keys: list[str], label: str) -> DataFrame:
     """Per key with enough one-sided evidence: its most common track and that track's share of its rows.
 
-    ``fine`` holds row counts per (university, code, province, track); every
-    level is a re-aggregation of it, so the fact is scanned and shuffled once.
+    ``fine`` holds row counts per (university, code, category, province,
+    track); every level is a re-aggregation of it, so the fact is scanned
+    and shuffled once.
     """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     counts = fine.where(present).groupBy(*keys, "track").agg(F.sum("n").alias("n"))
@@ -142,7 +145,7 @@ def track_inference(fact: DataFrame) -> DataFrame:
     work_root(fact.sparkSession)
     fine = (
         spelled.where(standard)
-        .groupBy("uniname", "major_code", "city", "track")
+        .groupBy("uniname", "major_code", "sub_type", "city", "track")
         .agg(F.count(F.lit(1)).alias("n"))
         .checkpoint(eager=True)
     )
