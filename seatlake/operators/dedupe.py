@@ -37,14 +37,13 @@ def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
 def merge_latest(stored: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
     """Upsert ``batch`` into ``stored`` by ``key``: newer versions replace older ones.
 
-    Only keys present in the batch are re-examined; the rest of the stored
-    table passes through unchanged. Merging the same batch twice changes
-    nothing, because an equal version is not newer.
+    The latest versions of stored and batch rows together: keys only in the
+    stored table keep their rows, new keys are inserted, and an older or
+    equal version in the batch changes nothing, so merging the same batch
+    twice gives the same table. Three shuffles (distinct rows, newest version
+    per key, the match back), each skew-safe.
     """
-    touched = batch.where(F.col(key).isNotNull()).select(key).distinct()
-    untouched = stored.join(touched, key, "left_anti")
-    candidates = stored.join(touched, key, "left_semi").unionByName(batch.where(F.col(key).isNotNull()))
-    return untouched.unionByName(latest_versions(candidates, key, version))
+    return latest_versions(stored.unionByName(batch), key, version)
 
 
 def row_repeat_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
