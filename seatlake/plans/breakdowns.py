@@ -181,18 +181,22 @@ FROM y a LEFT JOIN y b ON a.uniname = b.uniname AND CAST(b.year AS INTEGER) = CA
 
 
 def new_majors_by_year(fact: DataFrame) -> DataFrame:
-    """(university, code, year) offered in 2020 or 2021 but not by that university the year before."""
-    offered = (
+    """(university, code, year) offered in 2020 or 2021 but not by that university the year before.
+
+    One aggregation gathers the plan years of each (university, code) - at
+    most three values, combined map-side - and each year is kept when the
+    year before is missing from that set.
+    """
+    years = (
         fact.where(F.col("uniname").isNotNull() & valid_code() & F.col("year").isin(*PLAN_YEARS))
-        .select("uniname", F.col("major_code").alias("m_code"), "year")
-        .distinct()
-    )
-    before = offered.select(
-        "uniname", "m_code", (F.col("year").cast("int") + 1).cast("string").alias("year")
-    )
-    return offered.where(F.col("year") != F.lit(PLAN_YEARS[0])).join(
-        before, ["uniname", "m_code", "year"], "left_anti"
+        .groupBy("uniname", F.col("major_code").alias("m_code"))
+        .agg(F.collect_set("year").alias("_years"))
     )
+    each = years.select("uniname", "m_code", "_years", F.explode("_years").alias("year"))
+    before = (F.col("year").cast("int") - 1).cast("string")
+    return each.where(
+        (F.col("year") != F.lit(PLAN_YEARS[0])) & ~F.array_contains(F.col("_years"), before)
+    ).select("uniname", "m_code", "year")
 
 
 NEW_MAJORS_BY_YEAR_SQL = f"""
