@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.functions.seats import seats
@@ -51,7 +51,7 @@ FROM admission_plans"""
     for c in TEXT_COLUMNS
 )
 
-def bad_row_reason(fact: DataFrame):
+def bad_row_reason() -> Column:
     """Column: the first failed rule of a fact row, or null for a good row.
 
     Rules in order: 'plan' (no seats), 'university' (no university name),
@@ -70,7 +70,7 @@ def bad_row_reason(fact: DataFrame):
 
 def quarantine_bad_plans(fact: DataFrame) -> DataFrame:
     """Fact rows that cannot be counted or attributed: ``id``, ``fetched_at``, ``reason``."""
-    return fact.select("id", "fetched_at", bad_row_reason(fact).alias("reason")).where(F.col("reason").isNotNull())
+    return fact.select("id", "fetched_at", bad_row_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 QUARANTINE_BAD_PLANS_SQL = f"""
@@ -95,15 +95,16 @@ def route_bad_plans(fact: DataFrame, path: str) -> None:
     and the quarantine table every other partition, both read with
     partition pruning.
     """
-    outcome = F.coalesce(bad_row_reason(fact), F.lit(CLEAN))
+    outcome = F.coalesce(bad_row_reason(), F.lit(CLEAN))
     fact.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
 
 
-def read_clean(spark, path: str) -> DataFrame:
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """Good rows of a routed fact."""
     return spark.read.parquet(path).where(F.col("outcome") == F.lit(CLEAN)).drop("outcome")
 
 
-def read_quarantine(spark, path: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined rows with their ``reason``."""
     df = spark.read.parquet(path).where(F.col("outcome") != F.lit(CLEAN))
     return df.withColumnRenamed("outcome", "reason")
