@@ -111,3 +111,28 @@ def test_zero_total_gives_null_ratio(spark, fixture):
     fact, _, l985, _ = fixture
     zeroed = fact.withColumn("plan", F.lit("0"))
     assert_same_rows(rows(reports.share_985(zeroed, l985)), [("A大学", 0, None)])
+
+
+def test_empty_lists_give_no_rows(spark, fixture):
+    fact, *_ = fixture
+    empty_names = spark.createDataFrame([], "uni_name string")
+    empty_provinces = spark.createDataFrame([], "p_name string")
+    assert reports.share_985(fact, empty_names).count() == 0
+    assert reports.seats_by_province(fact, empty_provinces).count() == 0
+
+
+def test_cube_gives_the_same_reports(spark, fixture):
+    fact, provinces, l985, l211 = fixture
+    cube = reports.seat_cube(fact)
+    for make in (
+        reports.seats_by_source,
+        reports.major_canonical_name,
+        lambda f: reports.top_majors(f, 2),
+        lambda f: reports.bottom_majors(f, 2),
+        lambda f: reports.top_universities(f, 2),
+        reports.liberal_arts_seats,
+        reports.total_seats,
+        lambda f: reports.share_211(f, l211),
+        lambda f: reports.seats_by_province(f, provinces),
+    ):
+        assert_same_rows(rows(make(cube)), rows(make(fact)))
