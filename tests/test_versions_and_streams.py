@@ -119,3 +119,12 @@ def test_stream_dedupe_with_hot_copies_across_batches(spark):
     got = stream_jobs.read_deduped(spark, target)
     expected = first.unionByName(second).distinct()
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_latest_version_with_one_hot_record(spark):
+    # One record id carries most rows (made-up copies and versions).
+    rows = [("1", "甲", "5", 1)] * 2000 + [("1", "甲", "6", 2)] * 1000 + [(str(i), "乙", "1", 1) for i in range(2, 200)]
+    got = quality.latest_plan_version(_fact(spark, rows).repartition(8))
+    latest = {(r.id, r.plan) for r in got.collect()}
+    assert ("1", "6") in latest and ("1", "5") not in latest
+    assert got.count() == 199
