@@ -23,6 +23,17 @@ REPORTS = [
     "tier_seats_by_province",
     "latest_plan_version",
     "duplicate_record_ids",
+    "seats_by_year_track",
+    "university_major_count",
+    "major_offer_breadth",
+    "new_majors_by_year",
+    "plan_revisions",
+    "province_year_seats",
+    "seat_forecast",
+    "local_admission_share",
+    "vocational_share_by_province",
+    "null_profile",
+    "clean_admissions",
 ]
 
 
