@@ -76,3 +76,30 @@ def test_bipartite_components_long_chain(spark):
     df = spark.createDataFrame(edges, "code string, name string")
     got = bipartite_components(df, "code", "name", max_rounds=12).collect()
     assert len(got) == n and {r.component for r in got} == {"c000"}
+
+
+def test_work_folders_live_under_the_checkpoint_dir(spark):
+    import os
+
+    from seatlake.session import run_folder, work_root
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert work_root(spark) == root
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first != second and os.path.dirname(first) == root == os.path.dirname(second)
+
+
+def test_apply_scale_conf_sets_runtime_settings(spark):
+    from seatlake.session import apply_scale_conf, scale_conf
+
+    before = {key: spark.conf.get(key, None) for key in scale_conf(1)}
+    try:
+        apply_scale_conf(spark, 1024**4)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4096"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
