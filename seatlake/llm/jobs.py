@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatlake.llm.decontamination import find_contaminated
+from seatlake.llm.fluency import score_fluency
+from seatlake.llm.language import document_languages
 from seatlake.llm.mixing import mix_sizes
 from seatlake.llm.neardup import link_near_duplicates
+from seatlake.llm.neighbours import nearest_vectors
+from seatlake.llm.personal_data import find_personal_data
 from seatlake.llm.sharding import shard_slots
 from seatlake.llm.toxicity import score_documents
 from seatlake.sources.tables import read_table
@@ -35,3 +39,24 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document."""
     return score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return document_languages(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, with positions."""
+    return find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document."""
+    return score_fluency(read_table(spark, tables_dir, "documents"))

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.session import run_folder
 
+Model = TypeVar("Model")
+
 #: The characters that separate words: space and tab to carriage return.
 SPACES = " \t\n\x0b\f\r"
 
@@ -26,3 +33,14 @@ def word_count(text: Column) -> Column:
     """Number of words of a text, 0 for null."""
     trimmed = F.btrim(text, F.lit(SPACES))
     return F.when(F.length(trimmed) > 0, F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).otherwise(0).cast("long")
+
+
+def fitted(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Fit a model to a sample of bounded size in one task, so that the sample never reaches the driver."""
+    schema = sample.limit(0).toArrow().schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches([batch.cast(schema) for batch in batches], schema)
+        yield pa.record_batch({"model": pa.array([pickle.dumps(fit(table))], pa.binary())})
+
+    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()[0])
