@@ -28,7 +28,7 @@ VOCABULARY = 50_000
 BACKOFF = 0.4
 LEAST = 2
 #: Distinct words that a task gathers before it passes their counts on.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +39,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         texts = batch["text"].to_pylist()
-        for start, end in blocks(texts, 8 << 20):
+        for start, end in blocks(texts, 2 << 20):
             found, n = np.unique(word_hashes(texts[start:end])[0], return_counts=True)
             words, place = np.unique(np.concatenate([words, found]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(words)).astype(np.int64)
