@@ -11,6 +11,7 @@ from seatlake.llm.mixing import mix_sizes
 from seatlake.llm.neardup import link_near_duplicates
 from seatlake.llm.neighbours import nearest_vectors
 from seatlake.llm.personal_data import find_personal_data
+from seatlake.llm.repeats import repeat_digest
 from seatlake.llm.sharding import shard_slots
 from seatlake.llm.toxicity import score_documents
 from seatlake.sources.tables import read_table
@@ -60,3 +61,8 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model score of every document."""
     return score_fluency(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of earlier ones."""
+    return repeat_digest(read_table(spark, tables_dir, "documents"))
