@@ -8,7 +8,8 @@ Equal strings have equal anchors at equal offsets, wherever they lie; that is wh
 a difference cover guarantees too, but this one holds a sixteenth of the positions
 and neighbouring strings share their anchor.
 
-1. Anchors that occur in one document only rule their strings out.
+1. Documents with equal texts count as one, the earliest; the others go whole.
+   Anchors that occur in one text only rule their strings out.
 2. The strings of one anchor occurrence form a run of text. Equal runs are one
    from here on.
 3. An anchor with one run needs no more. The suffixes of the others, a bucket for
@@ -71,7 +72,7 @@ def _emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchors, own, first, count = runs(texts[start:end])
             rows = pa.array(own + start)
             yield pa.record_batch({
-                "anchor": pa.array(anchors.view(np.int64)), "doc_id": batch["doc_id"].take(rows), "row": batch["row"].take(rows),
+                "anchor": pa.array(anchors.view(np.int64)), "text_key": batch["text_key"].take(rows),
                 "first": pa.array(first.astype(np.int32)), "count": pa.array(count.astype(np.int32)),
             })
 
@@ -88,19 +89,22 @@ def cut(text: bytes, strings: Sequence[tuple[int, int]]) -> tuple[bytes, int, in
     return kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
 
 
-def repeated_strings(texts: DataFrame) -> DataFrame:
-    """``row, strings`` for ``row, doc_id, text`` (bytes): in which runs, and where in them, strings repeat an earlier document."""
+def repeated_strings(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``doc_id, text_key, strings``: in which runs of a text, and where in them, strings repeat an earlier document.
+
+    ``texts`` holds ``doc_id, text_key, text`` (bytes), ``firsts`` the earliest ``doc_id`` of every ``text_key``.
+    """
     by_anchor = Window.partitionBy("anchor")
     found = written(
-        texts.where("doc_id IS NOT NULL").mapInArrow(_emit_runs, "anchor long, doc_id long, row long, first int, count int")
-        .withColumn("least", F.min("doc_id").over(by_anchor)).withColumn("most", F.max("doc_id").over(by_anchor))
+        texts.select("text_key", "text").mapInArrow(_emit_runs, "anchor long, text_key long, first int, count int")
+        .withColumn("least", F.min("text_key").over(by_anchor)).withColumn("most", F.max("text_key").over(by_anchor))
         .where("least < most").drop("least", "most"),
         "repeat-anchors",
     )
-    places = found.groupBy("row").agg(F.collect_set(F.struct("anchor", "first", "count")).alias("places"))
+    places = found.groupBy("text_key").agg(F.collect_set(F.struct("anchor", "first", "count")).alias("places")).join(firsts, "text_key")
     described = written(
-        texts.join(places, "row").select("row", "doc_id", "text", F.explode("places").alias("place")).select(
-            "row", "doc_id", "place.*", F.substring("text", F.col("place.first") + 1, F.col("place.count") + LENGTH - 1).alias("run"),
+        texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", F.explode("places").alias("place")).select(
+            "doc_id", "text_key", "place.*", F.substring("text", F.col("place.first") + 1, F.col("place.count") + LENGTH - 1).alias("run"),
         ).withColumn("run_id", F.xxhash64("run")),
         "repeat-runs",
     )
@@ -125,9 +129,9 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     )
     bit = F.transform("seen", lambda least, i: F.when(least < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     return (
-        described.select("row", "doc_id", "anchor", "run_id", "first").join(seen, ["anchor", "run_id"])
-        .select("row", "first", F.aggregate(bit, F.lit(0).cast("long"), lambda a, b: a + b).alias("mask")).where("mask != 0")
-        .groupBy("row").agg(F.collect_set(F.struct("first", "mask")).alias("strings"))
+        described.select("doc_id", "text_key", "anchor", "run_id", "first").join(seen, ["anchor", "run_id"])
+        .select("doc_id", "text_key", "first", F.aggregate(bit, F.lit(0).cast("long"), lambda a, b: a + b).alias("mask")).where("mask != 0")
+        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "mask")).alias("strings"))
     )
 
 
@@ -139,23 +143,26 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows without one keep their text and remove nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    # Equal rows share their fate, so a checksum names them well enough.
-    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    texts = texts.withColumn("text_key", F.xxhash64("text"))
+    known = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= LENGTH))
+    keys = written(known.select("doc_id", "text_key").distinct(), "repeat-keys")
+    firsts = keys.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+    copies = keys.join(firsts.withColumnRenamed("doc_id", "earliest"), "text_key").where("earliest < doc_id").select("doc_id", "text_key")
+    strings = repeated_strings(known, firsts)
+    removed = strings.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [
-                cut(text, [(s["first"], s["mask"]) for s in strings or []]) if strings else (text, 0, 0)
-                for text, strings in zip(batch["text"].to_pylist(), batch["strings"].to_pylist())
-            ]
+            texts, parts = batch["text"].to_pylist(), []
+            for text, copy, strings in zip(texts, batch["copy"].to_pylist(), batch["strings"].to_pylist()):
+                parts.append((b"", len(text), 1) if copy else cut(text, [(s["first"], s["mask"]) for s in strings]) if strings else (text, 0, 0))
+            kept, gone, spans = zip(*parts) if parts else ((), (), ())
             yield pa.record_batch({
-                "doc_id": batch["doc_id"], "kept_text": pa.array([p[0] for p in parts], pa.binary()),
-                "n_bytes": pa.array([len(t) for t in batch["text"].to_pylist()], pa.int64()),
-                "n_removed": pa.array([p[1] for p in parts], pa.int64()), "n_spans": pa.array([p[2] for p in parts], pa.int64()),
+                "doc_id": batch["doc_id"], "kept_text": pa.array(kept, pa.binary()), "n_bytes": pa.array(map(len, texts), pa.int64()),
+                "n_removed": pa.array(gone, pa.int64()), "n_spans": pa.array(spans, pa.int64()),
             })
 
-    distinct = texts.where("doc_id IS NOT NULL")
-    return texts.join(repeated_strings(distinct), "row", "left").select("doc_id", "text", "strings").mapInArrow(
+    return texts.join(removed, ["doc_id", "text_key"], "left").select("doc_id", "text", "copy", "strings").mapInArrow(
         run, "doc_id long, kept_text binary, n_bytes long, n_removed long, n_spans long"
     )
 
