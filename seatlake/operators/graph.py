@@ -17,21 +17,24 @@ executor recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.session import work_root
 
 
-def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 100
-) -> DataFrame:
-    """``left``, ``component`` (smallest left node of its component) for every left node in ``edges``."""
+def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int | None = None) -> DataFrame:
+    """``left``, ``component`` (smallest left node of its component) for every left node in ``edges``.
+
+    Runs until no label changes; with ``max_rounds``, needing more is an error.
+    """
     work_root(edges.sparkSession)
     pairs = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().persist()
     try:
         labels = pairs.select("l").distinct().withColumn("label", F.col("l")).checkpoint(eager=True)
-        for _ in range(max_rounds):
+        for done in count(1):
             via_right = pairs.join(labels, "l").groupBy("r").agg(F.min("label").alias("r_label"))
             proposed = pairs.join(via_right, "r").groupBy("l").agg(F.min("r_label").alias("proposed"))
             updated = (
@@ -52,8 +55,8 @@ def bipartite_components(
             labels = updated
             if changed == 0:
                 break
-        else:
-            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+            if done == max_rounds:
+                raise RuntimeError(f"labels still changing after {max_rounds} rounds")
         return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
     finally:
         pairs.unpersist()

@@ -1,79 +1,17 @@
-"""Heavy hitters of a weighted column in bounded memory.
-
-Each partition keeps a weighted Misra-Gries summary of at most ``counters``
-keys: weights are summed per Arrow batch, merged into the summary, and when
-the summary exceeds its size every counter is lowered by the
-(counters+1)-th largest value and non-positive ones are dropped. A key's
-counter then underestimates its weight in that partition by at most
-W_p / (counters + 1), where W_p is the partition's total weight. Summaries
-are added across partitions with an ordinary aggregate, so the merged
-estimate is low by at most W / (counters + 1) in total.
-
-The summaries pick candidates; :func:`heavy_hitters` then sums the exact
-weight of those candidates only (a bounded broadcast semi-join) and keeps
-the keys at or above the share threshold.
-"""
+"""Keys that hold a large share of a weighted column."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    summary = pd.Series(dtype="float64")
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        grouped = pdf.groupby("key", sort=False)["weight"].sum()
-        summary = summary.add(grouped, fill_value=0.0)
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    if len(summary):
-        yield pd.DataFrame({"key": summary.index.astype(object), "estimate": summary.values})
-
-
-def weighted_summaries(df: DataFrame, key: str, weight: str, counters: int = 1000) -> DataFrame:
-    """Per-partition Misra-Gries summaries, added across partitions: ``key``, ``estimate``."""
-    schema = T.StructType([T.StructField("key", df.schema[key].dataType), T.StructField("estimate", T.DoubleType())])
-    inputs = df.select(F.col(key).alias("key"), F.col(weight).cast("double").alias("weight")).where(
-        F.col("weight").isNotNull() & (F.col("weight") > 0)
-    )
-    summaries = inputs.mapInPandas(lambda it: _misra_gries(it, counters), schema)
-    return summaries.groupBy("key").agg(F.sum("estimate").alias("estimate"))
 
 
-def heavy_hitters(
-    df: DataFrame, key: str, weight: str, min_share: float, counters: int = 1000
-) -> DataFrame:
-    """Keys whose weight is at least ``min_share`` of the total: ``key``, ``weight_sum``.
+def heavy_hitters(df: DataFrame, key: str, weight: str, min_share: float) -> DataFrame:
+    """``key, weight_sum`` of the keys with at least ``min_share`` of all weight, exactly.
 
-    Requires ``1 / (counters + 1) < min_share``; every qualifying key then
-    survives in the top ``counters`` candidates, and the exact pass removes
-    the rest.
+    One scan: weights are summed per key map-side, and the total is taken from
+    those sums. The aggregate spills to disk, so any number of keys fits.
     """
-    if not 1.0 / (counters + 1) < min_share:
-        raise ValueError("counters too few for this share")
-    candidates = (
-        weighted_summaries(df, key, weight, counters)
-        .orderBy(F.col("estimate").desc(), F.col("key").asc())
-        .limit(counters)
-        .select(F.col("key").alias(key))
-    )
-    positive = df.where(F.col(weight).isNotNull())
-    total = positive.agg(F.sum(weight).alias("_total"))
-    exact = (
-        # At most ``counters`` keys (a limit): a bounded broadcast.
-        positive.join(F.broadcast(candidates), key, "left_semi")
-        .groupBy(key)
-        .agg(F.sum(weight).alias("weight_sum"))
-    )
-    return exact.where(F.col("weight_sum") >= F.lit(min_share) * total.select("_total").scalar()).select(
-        key, "weight_sum"
-    )
+    sums = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.sum(weight).alias("weight_sum"))
+    total = sums.agg(F.sum("weight_sum").alias("total"))
+    return sums.where(F.col("weight_sum") >= min_share * total.scalar()).withColumnRenamed("key", key)

@@ -17,11 +17,13 @@ from seatlake.operators.ranking import running_share
 from seatlake.plans.common import (
     BACHELOR,
     LIBERAL_ARTS,
+    PLAN_YEAR_SQL,
     PLAN_YEARS,
     SCIENCE,
     SEATS,
     SEATS_SQL,
     VOCATIONAL,
+    plan_year,
     seat_sum,
     valid_code,
     with_seats,
@@ -49,10 +51,14 @@ def seats_rollup(fact: DataFrame) -> DataFrame:
     The fact is first summed per (province, track); only those few rows are
     expanded to the three grains by ``rollup`` (sums of sums, null when no
     row has seats), instead of tripling every fact row. ``grouping_id``
-    tells a subtotal from a null key.
+    tells a subtotal from a null key. The overall row exists even without facts.
     """
     base = with_seats(fact).groupBy("city", "subject").agg(seat_sum("sum_plan"))
     agg = base.rollup("city", "subject").agg(F.sum("sum_plan").alias("sum_plan"), F.grouping_id().alias("_g"))
+    overall = base.agg(F.sum("sum_plan").alias("sum_plan")).select(
+        F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("subject"), "sum_plan", F.lit(3).cast("long").alias("_g")
+    )
+    agg = agg.where(F.col("_g") != 3).unionByName(overall)
     grain = (
         F.when(F.col("_g") == 0, F.lit("city_subject")).when(F.col("_g") == 1, F.lit("city")).otherwise(F.lit("all"))
     )
@@ -73,11 +79,12 @@ def top_majors_by_province(fact: DataFrame, k: int = 10) -> DataFrame:
     province included). One aggregation at (province, code) feeds both the
     ranking and the names.
     """
-    per_city = (
+    by_name = (
         with_seats(fact.where(valid_code()))
-        .groupBy("city", F.col("major_code").alias("m_code"))
-        .agg(seat_sum("profess_cnt"), F.min("profess").alias("_name"))
+        .groupBy("city", F.col("major_code").alias("m_code"), "profess")
+        .agg(seat_sum("profess_cnt"))
     )
+    per_city = by_name.groupBy("city", "m_code").agg(F.sum("profess_cnt").alias("profess_cnt"), F.min("profess").alias("_name"))
     names = per_city.groupBy("m_code").agg(F.min("_name").alias("m_name"))
     ranked = top_k_per_group(per_city.where(F.col("city").isNotNull()), ["city"], "profess_cnt", ["m_code"], k)
     return ranked.join(names, "m_code", "left").select("city", "rank", "m_code", "m_name", "profess_cnt")
@@ -153,9 +160,13 @@ def year_over_year_seats(fact: DataFrame) -> DataFrame:
 
 
 def province_year_seats(fact: DataFrame) -> DataFrame:
-    """Seats offered to each source province per plan year and the change from the year before."""
+    """Seats offered to each source province per plan year and the change from the year before.
+
+    Every year that the data names counts, however its text is written.
+    """
+    named = fact.withColumn("year", plan_year().cast("string"))
     per_year = (
-        with_seats(fact.where(F.col("city").isNotNull() & F.col("year").isin(*PLAN_YEARS)))
+        with_seats(named.where(F.col("city").isNotNull() & F.col("year").isNotNull()))
         .groupBy("city", "year")
         .agg(seat_sum("seats"))
     )
@@ -164,8 +175,8 @@ def province_year_seats(fact: DataFrame) -> DataFrame:
 
 PROVINCE_YEAR_SEATS_SQL = f"""
 WITH y AS (
-  SELECT city, year, sum({SEATS_SQL}) AS seats FROM admission_plans
-  WHERE city IS NOT NULL AND year IN ({_YEARS_SQL}) GROUP BY city, year)
+  SELECT city, CAST({PLAN_YEAR_SQL} AS VARCHAR) AS year, sum({SEATS_SQL}) AS seats FROM admission_plans
+  WHERE city IS NOT NULL AND {PLAN_YEAR_SQL} IS NOT NULL GROUP BY ALL)
 SELECT a.city, a.year, a.seats, b.seats AS prev_seats, a.seats - b.seats AS change
 FROM y a LEFT JOIN y b ON a.city = b.city AND CAST(b.year AS INTEGER) = CAST(a.year AS INTEGER) - 1
 """
@@ -183,20 +194,20 @@ FROM y a LEFT JOIN y b ON a.uniname = b.uniname AND CAST(b.year AS INTEGER) = CA
 def new_majors_by_year(fact: DataFrame) -> DataFrame:
     """(university, code, year) offered in 2020 or 2021 but not by that university the year before.
 
-    One aggregation gathers the plan years of each (university, code) - at
-    most three values, combined map-side - and each year is kept when the
-    year before is missing from that set.
+    One aggregation marks the plan years of each (university, code) as bits of
+    a number, combined map-side, and each year is kept when the bit of the year
+    before is missing.
     """
+    place = F.array_position(F.array(*map(F.lit, PLAN_YEARS)), F.col("year")).cast("int") - 1
     years = (
         fact.where(F.col("uniname").isNotNull() & valid_code() & F.col("year").isin(*PLAN_YEARS))
         .groupBy("uniname", F.col("major_code").alias("m_code"))
-        .agg(F.collect_set("year").alias("_years"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), place)).alias("_years"))
     )
-    each = years.select("uniname", "m_code", "_years", F.explode("_years").alias("year"))
-    before = (F.col("year").cast("int") - 1).cast("string")
-    return each.where(
-        (F.col("year") != F.lit(PLAN_YEARS[0])) & ~F.array_contains(F.col("_years"), before)
-    ).select("uniname", "m_code", "year")
+    new = [
+        F.when(F.col("_years").bitwiseAND(3 << (i - 1)) == (1 << i), F.lit(PLAN_YEARS[i])) for i in range(1, len(PLAN_YEARS))
+    ]
+    return years.select("uniname", "m_code", F.explode(F.array_compact(F.array(*new))).alias("year"))
 
 
 NEW_MAJORS_BY_YEAR_SQL = f"""

@@ -18,6 +18,14 @@ BACHELOR = "本科"  # bachelor degree level
 VOCATIONAL = "专科"  # vocational degree level
 PLAN_YEARS = ("2019", "2020", "2021")
 
+# The plan year that a year text names, such as ' 2020' or '2021年', for the comparison queries.
+PLAN_YEAR_SQL = "try_cast(nullif(regexp_extract(year, '[0-9]{4}'), '') AS INTEGER)"
+
+
+def plan_year(col: str = "year") -> Column:
+    """The plan year that a year text names; null if it holds no four digits."""
+    return F.nullif(F.regexp_extract(col, "[0-9]{4}", 0), F.lit("")).cast("int")
+
 
 def with_seats(fact: DataFrame) -> DataFrame:
     """The fact with a ``_seats`` double column (null when the row has no seats).

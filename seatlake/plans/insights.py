@@ -14,29 +14,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatlake.functions.seats import ascii_trim
-from seatlake.operators.join import ratio
+from seatlake.operators.join import ratio, scalar_value
 from seatlake.session import work_root
-from seatlake.plans.common import LIBERAL_ARTS, PLAN_YEARS, SCIENCE, SEATS, SEATS_SQL, seat_sum, valid_code, with_seats
+from seatlake.plans.common import LIBERAL_ARTS, PLAN_YEAR_SQL, SCIENCE, SEATS, SEATS_SQL, plan_year, seat_sum, valid_code, with_seats
 
 # Forecasts -------------------------------------------------------------------------------
 
 
-def seat_forecast(fact: DataFrame, years: tuple[str, ...] = PLAN_YEARS) -> DataFrame:
-    """Next year's planned seats per (university, major code) from a least-squares trend.
+# How far a forecast follows the trend from the mean of the years: one or two
+# yearly differences are mostly chance. 1 is the plain least-squares line.
+TREND = 0.25
+
+
+def seat_forecast(fact: DataFrame) -> DataFrame:
+    """Planned seats per (university, major code) in the year after the latest one in the data.
 
     Seats are summed per university, code and plan year; a straight line is
     fitted through the yearly totals (closed form from five sums, so one
-    aggregation fits every pair) and evaluated one year after the last plan
-    year. One observed year gives a flat forecast. Forecasts are clipped at 0.
-    Columns: uniname, m_code, n_years, last_year, last_seats, forecast_year,
-    forecast_seats.
+    aggregation fits every pair), flattened to ``TREND`` of its slope and
+    evaluated in the common target year. One observed year gives a flat
+    forecast. Forecasts are clipped at 0. Columns: uniname, m_code, n_years,
+    last_year, last_seats, forecast_year, forecast_seats.
     """
     yearly = (
-        with_seats(fact.where(F.col("uniname").isNotNull() & valid_code() & F.col("year").isin(*years)))
-        .groupBy("uniname", F.col("major_code").alias("m_code"), "year")
+        with_seats(fact.where(F.col("uniname").isNotNull() & valid_code()))
+        .groupBy("uniname", F.col("major_code").alias("m_code"), plan_year().cast("double").alias("x"))
         .agg(seat_sum("y"))
-        .where(F.col("y").isNotNull())
-        .withColumn("x", F.col("year").cast("double"))
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     )
     fit = yearly.groupBy("uniname", "m_code").agg(
         F.count(F.lit(1)).alias("n_years"),
@@ -49,8 +53,8 @@ def seat_forecast(fact: DataFrame, years: tuple[str, ...] = PLAN_YEARS) -> DataF
     )
     n, sx, sy, sxy, sxx = (F.col(c) for c in ("n_years", "sx", "sy", "sxy", "sxx"))
     slope = F.when(n >= 2, (n * sxy - sx * sy) / (n * sxx - sx * sx)).otherwise(F.lit(0.0))
-    target = F.col("last_x") + 1
-    estimate = sy / n + slope * (target - sx / n)
+    target = scalar_value(yearly.agg((F.max("x") + 1).alias("target")), "target")
+    estimate = sy / n + TREND * slope * (target - sx / n)
     return fit.select(
         "uniname",
         "m_code",
@@ -62,21 +66,20 @@ def seat_forecast(fact: DataFrame, years: tuple[str, ...] = PLAN_YEARS) -> DataF
     )
 
 
-_YEARS_SQL = ", ".join(f"'{y}'" for y in PLAN_YEARS)
-
 SEAT_FORECAST_SQL = f"""
 WITH yearly AS (
-  SELECT uniname, major_code AS m_code, CAST(year AS DOUBLE) AS x, sum({SEATS_SQL}) AS y FROM admission_plans
-  WHERE uniname IS NOT NULL AND major_code IS NOT NULL AND major_code <> 'None' AND year IN ({_YEARS_SQL})
-  GROUP BY uniname, major_code, year HAVING sum({SEATS_SQL}) IS NOT NULL),
+  SELECT uniname, major_code AS m_code, CAST({PLAN_YEAR_SQL} AS DOUBLE) AS x, sum({SEATS_SQL}) AS y FROM admission_plans
+  WHERE uniname IS NOT NULL AND major_code IS NOT NULL AND major_code <> 'None' AND {PLAN_YEAR_SQL} IS NOT NULL
+  GROUP BY ALL HAVING sum({SEATS_SQL}) IS NOT NULL),
 fit AS (
   SELECT uniname, m_code, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * y) AS sxy, sum(x * x) AS sxx,
-         max(x) AS last_x, arg_max(y, x) AS last_seats FROM yearly GROUP BY uniname, m_code)
+         max(x) AS last_x, arg_max(y, x) AS last_seats FROM yearly GROUP BY uniname, m_code),
+target AS (SELECT max(x) + 1 AS t FROM yearly)
 SELECT uniname, m_code, n AS n_years, CAST(CAST(last_x AS INTEGER) AS VARCHAR) AS last_year, last_seats,
-       CAST(CAST(last_x + 1 AS INTEGER) AS VARCHAR) AS forecast_year,
-       greatest(sy / n + (CASE WHEN n >= 2 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) ELSE 0 END)
-                * (last_x + 1 - sx / n), 0) AS forecast_seats
-FROM fit
+       CAST(CAST(t AS INTEGER) AS VARCHAR) AS forecast_year,
+       greatest(sy / n + {TREND} * (CASE WHEN n >= 2 THEN (n * sxy - sx * sy) / (n * sxx - sx * sx) ELSE 0 END)
+                * (t - sx / n), 0) AS forecast_seats
+FROM fit, target
 """
 
 # Exam-track inference --------------------------------------------------------------------
@@ -85,20 +88,18 @@ FROM fit
 STANDARD_TRACKS = (SCIENCE, LIBERAL_ARTS, "综合", "艺术类", "体育类")
 # Other spellings of a standard track: "science" and "liberal arts" in their short forms.
 TRACK_SYNONYMS = {"理科": SCIENCE, "文科": LIBERAL_ARTS}
-# Evidence is used only when it is this large and this one-sided; otherwise the
-# next, coarser level decides, and finally the national majority track.
-MIN_SUPPORT = 10
-MIN_SHARE = 0.6
-# Evidence used for a row without a usable track, most specific first.
+# What a row without a usable track is judged by, from coarse to fine.
 EVIDENCE_LEVELS = [
-    ("uni_major_province", ["uniname", "major_code", "city"]),
-    ("uni_major", ["uniname", "major_code"]),
-    ("major_province", ["major_code", "city"]),
-    ("major", ["major_code"]),
-    ("category_province", ["sub_type", "city"]),
-    ("category", ["sub_type"]),
-    ("university", ["uniname"]),
+    [],
+    ["sub_type"],
+    ["major_code"],
+    ["major_code", "city"],
+    ["uniname", "major_code"],
+    ["uniname", "major_code", "city"],
 ]
+EVIDENCE_KEYS = ["uniname", "major_code", "sub_type", "city"]
+# Rows that the estimate of the coarser level counts for at the next finer one.
+PRIOR_ROWS = 100.0
 
 
 def _spelled_track(col) -> F.Column:
@@ -110,72 +111,50 @@ def _spelled_track(col) -> F.Column:
     return F.when(mapped.isin(*STANDARD_TRACKS), mapped)
 
 
-def _majority_track(fine: DataFrame, keys: list[str], label: str) -> DataFrame:
-    """Per key with enough one-sided evidence: its most common track and that track's share of its rows.
-
-    ``fine`` holds row counts per (university, code, category, province,
-    track); every level is a re-aggregation of it, so the fact is scanned
-    and shuffled once.
-    """
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counts = fine.where(present).groupBy(*keys, "track").agg(F.sum("n").alias("n"))
-    best = counts.groupBy(*keys).agg(
-        F.max(F.struct(F.col("n"), F.col("track"))).alias("best"), F.sum("n").alias("total")
-    )
-    share = F.col("best.n") / F.col("total")
-    return best.where((F.col("total") >= MIN_SUPPORT) & (share >= MIN_SHARE)).select(
-        *keys, F.col("best.track").alias(f"{label}_track"), share.alias(f"{label}_conf")
-    )
-
-
 def track_inference(fact: DataFrame) -> DataFrame:
     """The exam track of each row whose subject is missing or not a standard spelling.
 
     A padded or synonym spelling is mapped to its standard track. Otherwise
-    the track is the most common standard track among rows with the same
-    university, major code and source province, falling back to coarser
-    evidence (see ``EVIDENCE_LEVELS``) when that is thin or split, and
-    finally to the national majority track. Columns: id, fetched_at, subject
-    (as recorded), inferred_subject, method, confidence (share of the
-    evidence rows with that track; 1 for a respelling).
+    the shares of the standard tracks are estimated from coarse to fine (see
+    ``EVIDENCE_LEVELS``): at every level they are the track counts of its rows
+    mixed with ``PRIOR_ROWS`` rows of the coarser estimate, so thin evidence
+    counts little and none is dropped. The largest share decides. This is done
+    once for each distinct key. Columns: id, fetched_at, subject (as recorded),
+    inferred_subject, method (respelled or inferred), confidence (the share; 1
+    for a respelling).
     """
-    spelled = fact.withColumn("track", _spelled_track(F.col("subject")))
-    standard = F.col("subject").isin(*STANDARD_TRACKS)
-    # Counted once and checkpointed: the six evidence tables below re-aggregate it.
     work_root(fact.sparkSession)
+    spelled = fact.withColumn("track", _spelled_track(F.col("subject")))
+    standard = F.coalesce(F.col("subject").isin(*STANDARD_TRACKS), F.lit(False))
+    counts = [f"n{i}" for i in range(len(STANDARD_TRACKS))]
     fine = (
-        spelled.where(standard)
-        .groupBy("uniname", "major_code", "sub_type", "city", "track")
-        .agg(F.count(F.lit(1)).alias("n"))
+        spelled.groupBy(*EVIDENCE_KEYS)
+        .agg(
+            *[F.count_if(standard & (F.col("track") == track)).alias(n) for n, track in zip(counts, STANDARD_TRACKS)],
+            F.count_if(F.col("track").isNull()).alias("open"),
+        )
         .checkpoint(eager=True)
     )
-    out = spelled.where(~standard | F.col("subject").isNull())
-    for label, keys in EVIDENCE_LEVELS:
-        out = out.join(_majority_track(fine, keys, label), keys, "left")
-    national = (
-        fine.groupBy("track")
-        .agg(F.sum("n").alias("n"))
-        .agg(F.max(F.struct("n", "track")).alias("best"), F.sum("n").alias("total"))
-        .select(F.col("best.track").alias("national_track"), (F.col("best.n") / F.col("total")).alias("national_conf"))
-    )
-    out = out.withColumn("national_track", national.select("national_track").scalar()).withColumn(
-        "national_conf", national.select("national_conf").scalar()
+    keys = fine.where("open > 0").select(*EVIDENCE_KEYS, *[F.lit(1 / len(counts)).alias(f"p{i}") for i in range(len(counts))])
+    for level in EVIDENCE_LEVELS:
+        known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in level], F.lit(True))
+        seen = fine.where(known).groupBy(*level).agg(*[F.sum(n).alias(n) for n in counts])
+        # Without keys there is one row: the national counts.
+        keys = keys.join(seen, level, "left") if level else keys.join(F.broadcast(seen))
+        total = reduce(lambda a, b: a + b, [F.coalesce(n, F.lit(0)) for n in counts])
+        keys = keys.select(*EVIDENCE_KEYS, *[
+            ((F.coalesce(n, F.lit(0)) + PRIOR_ROWS * F.col(f"p{i}")) / (total + PRIOR_ROWS)).alias(f"p{i}") for i, n in enumerate(counts)
+        ])
+    best = F.array_max(F.array(*[F.struct(F.col(f"p{i}").alias("share"), F.lit(track).alias("track")) for i, track in enumerate(STANDARD_TRACKS)]))
+    judged = keys.select(*[F.col(k).alias(f"_{k}") for k in EVIDENCE_KEYS], best.alias("best"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in EVIDENCE_KEYS])
+    inferred = spelled.where(F.col("track").isNull()).join(judged, same).select(
+        "id", "fetched_at", "subject", F.col("best.track").alias("inferred_subject"), F.lit("inferred").alias("method"), F.col("best.share").alias("confidence")
     )
-    levels = [label for label, _ in EVIDENCE_LEVELS] + ["national"]
-    inferred = F.coalesce(F.col("track"), *[F.col(f"{label}_track") for label in levels])
-    method = F.when(F.col("track").isNotNull(), F.lit("respelled"))
-    confidence = F.when(F.col("track").isNotNull(), F.lit(1.0))
-    for label in levels:
-        method = method.when(F.col(f"{label}_track").isNotNull(), F.lit(label))
-        confidence = confidence.when(F.col(f"{label}_track").isNotNull(), F.col(f"{label}_conf"))
-    return out.select(
-        "id",
-        "fetched_at",
-        "subject",
-        inferred.alias("inferred_subject"),
-        method.otherwise(F.lit("unresolved")).alias("method"),
-        confidence.alias("confidence"),
+    respelled = spelled.where(F.col("track").isNotNull() & ~standard).select(
+        "id", "fetched_at", "subject", F.col("track").alias("inferred_subject"), F.lit("respelled").alias("method"), F.lit(1.0).alias("confidence")
     )
+    return respelled.unionByName(inferred)
 
 
 # Province clusters -----------------------------------------------------------------------
@@ -195,7 +174,7 @@ def _province_features(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     work_root(fact.sparkSession)
     s = F.col(SEATS)
     fine = (
-        with_seats(fact.where(F.col("city").isNotNull()))
+        with_seats(fact.withColumn("city", ascii_trim(F.col("city"))).where("city != ''"))
         .groupBy("city", _spelled_track(F.col("subject")).alias("track"), "sub_type")
         .agg(F.sum(F.when(s > 0, s)).alias("s_pos"), F.sum(s).alias("s_all"))
         .checkpoint(eager=True)
@@ -219,6 +198,7 @@ def _province_features(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
 def province_major_clusters(fact: DataFrame, k: int = 4, seed: int = 17) -> DataFrame:
     """Cluster source provinces by their mix of exam tracks and major categories (k-means).
 
+    Names are trimmed first. Fewer provinces than ``k`` give fewer clusters.
     Columns: city, cluster, all_seats, and the province's largest category
     and its share, to help read the clusters.
     """
@@ -228,13 +208,15 @@ def province_major_clusters(fact: DataFrame, k: int = 4, seed: int = 17) -> Data
     # One row per province: a bounded input, sorted into one partition so the
     # seeded k-means sees the same rows in the same order on every run.
     vectors = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(wide.orderBy("city").coalesce(1))
-    n_cities = vectors.count()
-    model = KMeans(k=max(1, min(k, n_cities)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    assigned = model.transform(vectors).select("city", F.col("cluster").cast("int").alias("cluster"))
+    if vectors.select("features").distinct().limit(2).count() < 2:  # one mix only: nothing to tell apart
+        assigned = vectors.select("city", F.lit(0).alias("cluster"))
+    else:
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+        assigned = model.transform(vectors).select("city", F.col("cluster").cast("int").alias("cluster"))
     top = (
         mix.where(F.col("feature").startswith("category:"))
         .withColumn("_r", F.row_number().over(Window.partitionBy("city").orderBy(F.desc("share"), "feature")))
         .where(F.col("_r") == 1)
-        .select("city", F.substring("feature", 10, 1000).alias("top_category"), F.col("share").alias("top_share"))
+        .select("city", F.regexp_replace("feature", "^category:", "").alias("top_category"), F.col("share").alias("top_share"))
     )
     return assigned.join(seats, "city").join(top, "city", "left")

@@ -325,7 +325,7 @@ def write_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the 985 share report as a report file; return its lines."""
     path = os.path.join(run_folder(spark, "report-files"), "share_985")
     report = reports.share_985(_fact(spark, tables_dir), read_table(spark, tables_dir, "list_985"))
-    sinks.write_report_csv(report, path, ratio_columns=["whole_ratio_985"])
+    sinks.write_report_csv(report, path, ratio_columns=["whole_ratio_985"], files=1)
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 

@@ -18,24 +18,39 @@ from pyspark.sql import functions as F
 
 from seatlake.operators.aggregate import bottom_k, sum_by_key, sum_global, top_k
 from seatlake.operators.join import complete_against, ratio, restrict_to_list, scalar_value
+from seatlake.session import work_root
 from seatlake.plans.common import LIBERAL_ARTS, SCIENCE, SEATS, SEATS_SQL, seat_sum, valid_code, with_seats
 
 
-# Grain of the seat cube: every national report groups by a subset of these.
-CUBE_KEYS = ["city", "subject", "major_code", "uniname"]
+# Columns that a national report groups by; each set is one grain of the summaries.
+SUMMARY_GRAINS = {
+    "source": ["city"],
+    "track": ["subject"],
+    "major": ["major_code", "profess"],
+    "university": ["uniname"],
+    "total": [],
+}
 
 
-def seat_cube(fact: DataFrame) -> DataFrame:
-    """Seats and smallest major name per (province, track, code, university).
+def seat_summaries(fact: DataFrame) -> dict[str, DataFrame]:
+    """Seats at every grain of the national reports, from one scan and one aggregation.
 
-    Every national report is a re-aggregation of this cube: sums of its
-    ``_seats`` equal sums over the fact (a cell without seats is null, like
-    a group without seats), and the smallest of its ``profess`` values is
-    the smallest name of the fact. Its size is bounded by the combinations
-    that occur, not by the rows, so a reporting run scans the fact once and
-    derives every report from the cube.
+    A report over the grain it groups by equals the report over the fact:
+    seats are sums of sums, null where no row has any. The summaries hold one
+    row per province, track, (code, name) pair and university, and are
+    checkpointed.
     """
-    return with_seats(fact).groupBy(*CUBE_KEYS).agg(F.min("profess").alias("profess"), F.sum(SEATS).alias(SEATS))
+    work_root(fact.sparkSession)
+    keys = [key for grain in SUMMARY_GRAINS.values() for key in grain]
+    grouped = (
+        with_seats(fact)
+        .groupingSets([[F.col(key) for key in grain] for grain in SUMMARY_GRAINS.values()], *keys)
+        .agg(F.sum(SEATS).alias(SEATS), F.grouping_id().alias("_grain"))
+        .checkpoint(eager=True)
+    )
+    # grouping_id() has a bit for every key that a grain leaves out, the first key highest.
+    left_out = {name: sum(1 << (len(keys) - 1 - i) for i, key in enumerate(keys) if key not in grain) for name, grain in SUMMARY_GRAINS.items()}
+    return {name: grouped.where(F.col("_grain") == left_out[name]).select(*grain, SEATS) for name, grain in SUMMARY_GRAINS.items()}
 
 
 def seats_by_source(fact: DataFrame) -> DataFrame:
@@ -74,12 +89,14 @@ ORDER BY m_code ASC NULLS FIRST, m_name ASC NULLS FIRST
 def major_canonical_name(fact: DataFrame) -> DataFrame:
     """One display name per code: the smallest non-null name in binary order.
 
-    ``min`` is an ordinary partial + final aggregate, cheaper than numbering
-    rows in a window and equal to taking the first row per code.
+    The distinct (code, name) pairs are hashed first: the smallest text of a
+    group needs a sort, which then runs over those few pairs and not the fact.
     """
     return (
         fact.where(F.col("major_code").isNotNull() & F.col("profess").isNotNull())
-        .groupBy(F.col("major_code").alias("m_code"))
+        .select(F.col("major_code").alias("m_code"), "profess")
+        .distinct()
+        .groupBy("m_code")
         .agg(F.min("profess").alias("m_name"))
     )
 
@@ -91,17 +108,18 @@ WHERE major_code IS NOT NULL AND profess IS NOT NULL GROUP BY major_code
 
 
 def major_totals(fact: DataFrame) -> DataFrame:
-    """Seats and display name per valid major code, in one aggregation.
+    """Seats and display name per valid major code, from one scan.
 
     The display name of a code is the smallest non-null name over all rows
-    of that code, and ``min`` skips nulls, so it is computed alongside the
-    seat sum instead of joining a second aggregate of the fact.
+    of that code. Seats are summed per (code, name) first, so that finding
+    the smallest name sorts those few pairs and not the fact.
     """
-    return (
+    by_name = (
         with_seats(fact.where(valid_code()))
-        .groupBy(F.col("major_code").alias("m_code"))
-        .agg(F.min("profess").alias("m_name"), seat_sum("profess_cnt"))
+        .groupBy(F.col("major_code").alias("m_code"), "profess")
+        .agg(seat_sum("profess_cnt"))
     )
+    return by_name.groupBy("m_code").agg(F.min("profess").alias("m_name"), F.sum("profess_cnt").alias("profess_cnt"))
 
 
 def top_majors(fact: DataFrame, k: int = 10) -> DataFrame:

@@ -62,6 +62,8 @@ def work_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root
     if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="seatlake-"))
     return sc.getCheckpointDir()
 

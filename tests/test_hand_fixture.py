@@ -121,18 +121,17 @@ def test_empty_lists_give_no_rows(spark, fixture):
     assert reports.seats_by_province(fact, empty_provinces).count() == 0
 
 
-def test_cube_gives_the_same_reports(spark, fixture):
+def test_summaries_give_the_same_reports(spark, fixture):
     fact, provinces, l985, l211 = fixture
-    cube = reports.seat_cube(fact)
-    for make in (
-        reports.seats_by_source,
-        reports.major_canonical_name,
-        lambda f: reports.top_majors(f, 2),
-        lambda f: reports.bottom_majors(f, 2),
-        lambda f: reports.top_universities(f, 2),
-        reports.liberal_arts_seats,
-        reports.total_seats,
-        lambda f: reports.share_211(f, l211),
-        lambda f: reports.seats_by_province(f, provinces),
+    seats = reports.seat_summaries(fact)
+    for grain, make in (
+        ("source", reports.seats_by_source),
+        ("major", reports.major_canonical_name),
+        ("major", lambda f: reports.top_majors(f, 2)),
+        ("major", lambda f: reports.bottom_majors(f, 2)),
+        ("university", lambda f: reports.top_universities(f, 2)),
+        ("track", reports.liberal_arts_seats),
+        ("total", reports.total_seats),
+        ("source", lambda f: reports.seats_by_province(f, provinces)),
     ):
-        assert_same_rows(rows(make(cube)), rows(make(fact)))
+        assert_same_rows(rows(make(seats[grain])), rows(make(fact)))

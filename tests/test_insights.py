@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +17,6 @@ def fact(spark):
 
 def test_track_inference_held_out_accuracy(spark, fact):
     # Hide the track of about a tenth of the rows with a standard track, then infer it back.
-    # In these tables tracks barely depend on majors, so the bar is the national majority.
     held = F.pmod(F.xxhash64("id", "fetched_at"), F.lit(10)) == 0
     standard = F.col("subject").isin(*insights.STANDARD_TRACKS)
     hidden = fact.withColumn("truth", F.when(held & standard, F.col("subject"))).withColumn(
@@ -39,33 +37,46 @@ def test_track_inference_respells_padded_tracks(spark, fact):
     assert all(r.method == "respelled" and r.inferred_subject in ("理工", "文史") for r in got)
 
 
-def test_seat_forecast_matches_numpy_fit(spark, fact):
-    pairs = insights.seat_forecast(fact).where(F.col("n_years") == 3).limit(20).collect()
-    yearly = (
-        insights.with_seats(fact)
-        .where(F.col("year").isin("2019", "2020", "2021"))
-        .groupBy("uniname", "major_code", "year")
-        .agg(F.sum("_seats").alias("y"))
+def plans(spark, rows):
+    """A fact with the given columns; the rest is null."""
+    names = ["uniname", "major_code", "sub_type", "city", "subject", "year", "plan"]
+    return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).selectExpr(
+        "*", "string(monotonically_increasing_id()) AS id", "timestamp'2021-06-01' AS fetched_at", "cast(null AS string) AS profess"
     )
-    for r in pairs:
-        pts = sorted(
-            (int(p.year), p.y)
-            for p in yearly.where((F.col("uniname") == r.uniname) & (F.col("major_code") == r.m_code)).collect()
-        )
-        xs, ys = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts], float)
-        slope, intercept = np.polyfit(xs, ys, 1)
-        assert abs(r.forecast_seats - max(0.0, slope * 2022 + intercept)) < 1e-6
-        assert r.forecast_year == "2022" and r.last_seats == ys[-1]
-
-
-def test_province_clusters_cover_each_province_once(spark, fact):
-    got = insights.province_major_clusters(fact, k=3).collect()
-    cities = [r.city for r in got]
-    expected = fact.where(F.col("city").isNotNull()).select("city").distinct().count()
-    assert len(cities) == len(set(cities)) == expected
-    assert {r.cluster for r in got} <= {0, 1, 2}
-    again = {r.city: r.cluster for r in insights.province_major_clusters(fact, k=3).collect()}
-    assert again == {r.city: r.cluster for r in got}
+
+
+def test_track_follows_the_major(spark):
+    tracks = {"01": "理工", "02": "文史", "03": "艺术类"}
+    rows = [(f"u{i % 7}", code, "s", f"c{i % 5}", track, "2020", "1") for i in range(40) for code, track in tracks.items()]
+    rows += [("new", code, None, "c1", None, "2020", "1") for code in tracks] + [(None, None, None, None, "待定", "2020", "1")]
+    got = {(r.uniname, r.major_code): r.inferred_subject for r in insights.track_inference(plans(spark, rows)).join(plans(spark, rows), "id").collect()}
+    assert {code: got["new", code] for code in tracks} == tracks
+    assert got[None, None] in tracks.values()
+
+
+def test_seat_forecast_has_one_target_year(spark, fact):
+    rows = [("u", "01", None, None, None, year, plan) for year, plan in [("2020", "10"), (" 2021", "20"), ("2022年", "30")]]
+    rows += [("old", "01", None, None, None, "2019", "7")]
+    got = {r.uniname: r for r in insights.seat_forecast(plans(spark, rows)).collect()}
+    assert {r.forecast_year for r in got.values()} == {"2023"}
+    assert got["u"].last_seats == 30 and abs(got["u"].forecast_seats - (20 + insights.TREND * 20)) < 1e-9
+    assert got["old"].forecast_seats == 7
+
+
+def test_seat_forecast_beats_last_year_on_held_out_plans(spark, fact):
+    earlier = insights.seat_forecast(fact.where("year IN ('2019', '2020')")).where("n_years = 2")
+    actual = insights.with_seats(fact.where("year = '2021'")).groupBy("uniname", F.col("major_code").alias("m_code")).agg(F.sum("_seats").alias("y"))
+    errors = earlier.join(actual, ["uniname", "m_code"]).agg(F.avg(F.abs(F.col("forecast_seats") - F.col("y"))), F.avg(F.abs(F.col("last_seats") - F.col("y")))).first()
+    assert errors[0] < errors[1]
+
+
+def test_planted_province_groups_are_found(spark):
+    rows = [("u", "01", f"kind{g}", f"c{g}{i}" + " " * (i % 2), "理工", "2020", "5") for g in range(3) for i in range(4) for _ in range(3)]
+    rows += [("u", "01", "kind0", "", "理工", "2020", "5")]
+    got = {r.city: r.cluster for r in insights.province_major_clusters(plans(spark, rows), k=3).collect()}
+    assert len(got) == 12
+    assert len({frozenset(c for c in got if got[c] == k) for k in set(got.values())} & {frozenset(f"c{g}{i}" for i in range(4)) for g in range(3)}) == 3
+    assert insights.province_major_clusters(plans(spark, rows[:1])).count() == 1
 
 
 def test_province_mix_shares(spark, fact):

@@ -49,7 +49,7 @@ def test_top_k_per_group_ties_and_nulls(spark):
 def test_heavy_hitters_exact_sums(spark):
     rows = [("hot", 40.0)] * 5 + [(f"k{i}", 1.0) for i in range(300)] + [("warm", 30.0)] + [("neg", None)]
     df = spark.createDataFrame(rows, "key string, w double").repartition(5)
-    got = {r.key: r.weight_sum for r in heavy_hitters(df, "key", "w", 0.05, counters=50).collect()}
+    got = {r.key: r.weight_sum for r in heavy_hitters(df, "key", "w", 0.05).collect()}
     assert got == {"hot": 200.0, "warm": 30.0}
 
 
