@@ -149,12 +149,12 @@ def mix_documents(docs: DataFrame, budget: float = 1.5) -> DataFrame:
 
     Rows that share a ``doc_id`` are decided one by one.
     """
-    taken = mix_sizes(docs, budget).groupBy("doc_id").agg(F.sort_array(F.collect_list("copies")).alias("_copies"))
-    taken = taken.withColumnRenamed("doc_id", "_of")
+    taken = mix_sizes(docs, budget).groupBy("doc_id").agg(F.sort_array(F.collect_list("copies")).alias("copies"))
+    taken = taken.withColumnRenamed("doc_id", "of")
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     return (
-        docs.withColumn("_turn", turn)
-        .join(taken, F.col("doc_id").eqNullSafe(F.col("_of")))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.element_at("_copies", F.col("_turn")))))
-        .select(*docs.columns)
+        docs.select("doc_id", F.struct(*docs.columns).alias("doc")).withColumn("turn", turn)
+        .join(taken, F.col("doc_id").eqNullSafe(F.col("of")))
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.element_at("copies", F.col("turn")))))
+        .select("doc.*")
     )

@@ -227,9 +227,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat a kept ``doc_id`` one stays. Rows without a ``doc_id`` stay.
     """
-    kept = link_near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_kept")).distinct()
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    kept = link_near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("doc.text")))
     return (
-        docs.where("doc_id IS NOT NULL").join(kept, F.col("doc_id") == F.col("_kept")).withColumn("_turn", turn).where("_turn = 1")
-        .select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+        docs.where("doc_id IS NOT NULL").select("doc_id", F.struct(*docs.columns).alias("doc"))
+        .join(kept, "doc_id").withColumn("turn", turn).where("turn = 1").select("doc.*").unionByName(docs.where("doc_id IS NULL"))
     )

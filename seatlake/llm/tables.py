@@ -43,4 +43,6 @@ def fitted(sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
         table = pa.Table.from_batches([batch.cast(schema) for batch in batches], schema)
         yield pa.record_batch({"model": pa.array([pickle.dumps(fit(table))], pa.binary())})
 
-    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first()[0])
+    found = sample.repartition(1).mapInArrow(run, "model binary").first()
+    # Spark runs no task over a sample that it knows to be empty.
+    return pickle.loads(found[0]) if found else fit(schema.empty_table())
