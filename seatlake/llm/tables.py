@@ -14,6 +14,9 @@ from seatlake.session import run_folder
 
 Model = TypeVar("Model")
 
+#: Lets Spark delete the shuffle files of a query as soon as it ends.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: The characters that separate words: space and tab to carriage return.
 SPACES = " \t\n\x0b\f\r"
 
@@ -22,11 +25,18 @@ def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder below the cluster's shared checkpoint folder and read it again.
 
     Cuts the lineage, so that a lost executor costs only the tasks it ran, and
-    lets several later steps read one result.
+    lets several later steps read one result. The shuffle files behind it are
+    of no more use then and are deleted, so that a job of many steps needs the
+    disk of its largest step only.
     """
-    path = run_folder(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = run_folder(spark, label), spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def word_count(text: Column) -> Column:
