@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatlake.llm.tables import written
+from seatlake.llm.tables import StepTables, written
 from seatlake.llm.words import BASE, BYTE_VALUES, blocks, mix, powers
 
 LENGTH = 50
@@ -94,25 +94,32 @@ def repeated_strings(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 
     ``texts`` holds ``doc_id, text_key, text`` (bytes), ``firsts`` the earliest ``doc_id`` of every ``text_key``.
     """
-    by_anchor = Window.partitionBy("anchor")
-    found = written(
+    steps, by_anchor = StepTables(texts.sparkSession), Window.partitionBy("anchor")
+    found = steps.write(
         texts.select("text_key", "text").mapInArrow(_emit_runs, "anchor long, text_key long, first int, count int")
         .withColumn("least", F.min("text_key").over(by_anchor)).withColumn("most", F.max("text_key").over(by_anchor))
         .where("least < most").drop("least", "most"),
         "repeat-anchors",
     )
     places = found.groupBy("text_key").agg(F.collect_set(F.struct("anchor", "first", "count")).alias("places")).join(firsts, "text_key")
-    described = written(
-        texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", F.explode("places").alias("place")).select(
-            "doc_id", "text_key", "place.*", F.substring("text", F.col("place.first") + 1, F.col("place.count") + LENGTH - 1).alias("run"),
-        ).withColumn("run_id", F.xxhash64("run")),
+    # The runs are cut out before they become rows, so that no row carries the whole text.
+    cut_out = F.transform("places", lambda place: F.struct(
+        place["anchor"].alias("anchor"), place["first"].alias("first"), place["count"].alias("count"),
+        F.substring("text", place["first"] + 1, place["count"] + LENGTH - 1).alias("run"),
+    ))
+    described = steps.write(
+        texts.join(places, ["doc_id", "text_key"]).select("doc_id", "text_key", cut_out.alias("places"))
+        .select("doc_id", "text_key", F.inline("places")).withColumn("run_id", F.xxhash64("run")),
         "repeat-runs",
     )
-    distinct = written(
+    steps.drop("repeat-anchors")
+    distinct = steps.write(
         described.groupBy("anchor", "run_id", "count").agg(F.min(F.struct("doc_id", "run")).alias("least"))
         .select("anchor", "run_id", "count", "least.*"),
         "repeat-distinct",
     )
+    holders = steps.write(described.select("doc_id", "text_key", "anchor", "run_id", "first"), "repeat-holders")
+    steps.drop("repeat-runs")
     several = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     strings = distinct.join(several, "anchor").select(
         "anchor", "run_id", "doc_id",
@@ -122,17 +129,22 @@ def repeated_strings(texts: DataFrame, firsts: DataFrame) -> DataFrame:
         strings.withColumn("least", F.min("doc_id").over(Window.partitionBy("anchor", "string")))
         .groupBy("anchor", "run_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "least"))), lambda s: s["least"]).alias("seen"))
     )
-    seen = written(
+    seen = steps.write(
         distinct.join(first_seen, ["anchor", "run_id"], "left")
         .select("anchor", "run_id", F.coalesce("seen", F.array_repeat("doc_id", F.col("count"))).alias("seen")),
         "repeat-seen",
     )
+    steps.drop("repeat-distinct")
     bit = F.transform("seen", lambda least, i: F.when(least < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    return (
-        described.select("doc_id", "text_key", "anchor", "run_id", "first").join(seen, ["anchor", "run_id"])
+    found_strings = steps.write(
+        holders.join(seen, ["anchor", "run_id"])
         .select("doc_id", "text_key", "first", F.aggregate(bit, F.lit(0).cast("long"), lambda a, b: a + b).alias("mask")).where("mask != 0")
-        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "mask")).alias("strings"))
+        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "mask")).alias("strings")),
+        "repeat-strings",
     )
+    steps.drop("repeat-holders")
+    steps.drop("repeat-seen")
+    return found_strings
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

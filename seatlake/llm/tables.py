@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.session import run_folder
@@ -21,6 +21,17 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACES = " \t\n\x0b\f\r"
 
 
+def _store(df: DataFrame, label: str) -> str:
+    spark = df.sparkSession
+    path, before = run_folder(spark, label), spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return path
+
+
 def written(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder below the cluster's shared checkpoint folder and read it again.
 
@@ -29,14 +40,26 @@ def written(df: DataFrame, label: str) -> DataFrame:
     of no more use then and are deleted, so that a job of many steps needs the
     disk of its largest step only.
     """
-    spark = df.sparkSession
-    path, before = run_folder(spark, label), spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        df.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_store(df, label))
+
+
+class StepTables:
+    """Written tables of one job that can be dropped when no later step reads them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._paths = spark, {}
+
+    def write(self, df: DataFrame, label: str) -> DataFrame:
+        """As :func:`written`; ``label`` names the table within the job."""
+        if label in self._paths:
+            raise ValueError(f"{label} is written already")
+        self._paths[label] = _store(df, label)
+        return self._spark.read.schema(df.schema).parquet(self._paths[label])
+
+    def drop(self, label: str) -> None:
+        """Delete a table that this object wrote. Only when all that was made of it is written itself."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._paths.pop(label))
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def word_count(text: Column) -> Column:
