@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlake.plans import approx, breakdowns, insights, loading, locations, publish, quality, reports
+from seatlake.plans import approx, breakdowns, catalogue, insights, loading, locations, publish, quality, reports
 from seatlake.session import run_folder
 from seatlake.sources import sinks
 from seatlake.sources.records import upsert_records, write_records
@@ -300,6 +300,28 @@ def merge_plan_versions(
     return upsert_records(spark, fact.where(F.col("fetched_at") >= at), path, "id", "fetched_at", buckets)
 
 
+def reload_corrected_files(spark: SparkSession, tables_dir: str, buckets: int = 16) -> DataFrame:
+    """Load delivered plan files into a new record table in two runs; return the rows that stay.
+
+    A hash deals whole deliveries to the runs, so the second one brings both
+    corrections and outdated deliveries of files that are stored already.
+    """
+    deliveries = read_table(spark, tables_dir, "plan_deliveries")
+    path = os.path.join(run_folder(spark, "deliveries"), "plan_rows")
+    write_records(loading.parse_plan_lines(deliveries.limit(0), keep=["line_id", "file_name", "issued_at"]), path, "file_name", buckets)
+    second = F.pmod(F.xxhash64("file_name", "issued_at"), F.lit(2)) == 1
+    catalogue.load_deliveries(spark, deliveries.where(~second), path, buckets)
+    return catalogue.load_deliveries(spark, deliveries.where(second), path, buckets)
+
+
+def build_offer_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the offer catalogue as a table, in place of an earlier one, and return it."""
+    folder = run_folder(spark, "catalogue")
+    lists = [read_table(spark, tables_dir, name) for name in ("university_locations", "list_985", "list_211", "first_class_disciplines")]
+    offers = catalogue.offer_catalogue(_fact(spark, tables_dir), *lists)
+    return store_replace(spark, offers, _namespace(folder), "offer_catalogue", "Current seats of every offer", folder)
+
+
 def read_lookup_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.read_lookup_lists(spark, tables_dir)
 

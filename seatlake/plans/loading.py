@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatlake.schema import LOOKUP_COLUMNS, RAW_FACT_SCHEMA, TEXT_COLUMNS, lookup_schema
+from seatlake.session import work_root
 from seatlake.sources.delimited import field_count, parse_delimited
 from seatlake.sources.stored import append_to_table
 
@@ -67,18 +68,14 @@ FROM plan_lines
 def route_plan_lines(lines: DataFrame, good_path: str, quarantine_path: str) -> None:
     """Write parsed 'ok' lines to ``good_path`` and the other lines, unchanged, with status to quarantine.
 
-    The status is computed once and persisted for the two writes.
+    Each write reads the lines once; they are not cached, since counting tabs
+    again costs less than holding every raw line.
     """
-    checked = line_status(lines).persist()
-    try:
-        checked.where(F.col("status") != F.lit("ok")).select(
-            "line_id", "file_name", "line", "status"
-        ).write.mode("append").parquet(quarantine_path)
-        parse_plan_lines(checked.where(F.col("status") == F.lit("ok")), keep=["line_id"]).write.mode(
-            "append"
-        ).parquet(good_path)
-    finally:
-        checked.unpersist()
+    checked = line_status(lines)
+    bad = checked.where(F.col("status") != F.lit("ok")).select("line_id", "file_name", "line", "status")
+    bad.write.mode("append").parquet(quarantine_path)
+    good = parse_plan_lines(checked.where(F.col("status") == F.lit("ok")), keep=["line_id"])
+    good.write.mode("append").parquet(good_path)
 
 
 def load_new_files(spark: SparkSession, lines: DataFrame, target: str, ledger: str) -> DataFrame:
@@ -87,27 +84,26 @@ def load_new_files(spark: SparkSession, lines: DataFrame, target: str, ledger: s
     The target is partitioned by ``file_name`` and written with dynamic
     partition overwrite, so a file that is loaded again after a failure
     between the two writes replaces its own partition instead of doubling
-    it. The ledger (loaded file names) is appended after the data.
+    it. The names of the new files are fixed first and recorded after the
+    data, so a file that arrives during a load waits for the next one.
     """
+    names = lines.select(F.col("file_name").alias("new_file")).distinct()
     try:
         done = spark.read.parquet(ledger)
-        fresh = lines.join(done, "file_name", "left_anti")
+        names = names.join(done, F.col("new_file").eqNullSafe(F.col("file_name")), "left_anti")
     except Exception as exc:  # no ledger yet: first run
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-        fresh = lines
-    fresh = fresh.persist()
-    try:
-        parsed = parse_plan_lines(fresh, keep=["file_name", "line_id"])
-        (
-            parsed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(target)
-        )
-        fresh.select("file_name").distinct().write.mode("append").parquet(ledger)
-    finally:
-        fresh.unpersist()
+    work_root(spark)
+    names = names.checkpoint()
+    fresh = lines.join(names, F.col("file_name").eqNullSafe(F.col("new_file")), "left_semi")
+    (
+        parse_plan_lines(fresh, keep=["file_name", "line_id"]).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(target)
+    )
+    names.select(F.col("new_file").alias("file_name")).write.mode("append").parquet(ledger)
     return read_loaded(spark, target)
 
 
@@ -156,12 +152,13 @@ UNION ALL SELECT 'province_211', city, uni_name FROM province_211
 """
 
 
-def _parsed_fields_sql() -> str:
+def parsed_fields_sql() -> str:
+    """SQL for the 18 fields of ``line``, each under its column name."""
     return ", ".join(
         f"nullif(string_split(line, chr(9))[{i + 1}], '\\N') AS {c}" for i, c in enumerate(TEXT_COLUMNS)
     )
 
 
-LOAD_PLAN_FILE_SQL = f"SELECT line_id, {_parsed_fields_sql()} FROM plan_lines"
+LOAD_PLAN_FILE_SQL = f"SELECT line_id, {parsed_fields_sql()} FROM plan_lines"
 
-INCREMENTAL_LOAD_NEW_FILES_SQL = f"SELECT file_name, line_id, {_parsed_fields_sql()} FROM plan_lines"
+INCREMENTAL_LOAD_NEW_FILES_SQL = f"SELECT file_name, line_id, {parsed_fields_sql()} FROM plan_lines"

@@ -19,6 +19,7 @@ from seatlake.session import build_session
 TABLES = [
     "admission_plans",
     "plan_lines",
+    "plan_deliveries",
     "province_names",
     "list_985",
     "list_211",

@@ -9,10 +9,12 @@ import datetime
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from seatlake.plans import loading, quality
 from seatlake.schema import FACT_SCHEMA
+from seatlake.sources import records
 from seatlake.sources.records import read_records, upsert_records, write_records
 from seatlake.streaming import jobs as stream_jobs
 from tests.conftest import assert_same_rows
@@ -39,6 +41,23 @@ def test_upsert_replaces_newer_inserts_new_and_is_idempotent(spark):
     assert read_records(spark, path).count() == 4
 
 
+def test_interrupted_upsert_changes_nothing_and_can_be_repeated(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="rec-"), "t")
+    write_records(_fact(spark, [("1", "甲", "5", 1), ("2", "乙", "6", 1), ("3", "丙", "7", 1)]), path, "id", 2)
+    batch = _fact(spark, [("1", "甲", "9", 3), ("4", "丁", "2", 4)])
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(records, "_switch", stop)
+        with pytest.raises(RuntimeError):
+            upsert_records(spark, batch, path, "id", "fetched_at", 2)
+    assert sorted((r.id, r.plan) for r in read_records(spark, path).collect()) == [("1", "5"), ("2", "6"), ("3", "7")]
+    merged = upsert_records(spark, batch, path, "id", "fetched_at", 2)
+    assert sorted((r.id, r.plan) for r in merged.collect()) == [("1", "9"), ("2", "6"), ("3", "7"), ("4", "2")]
+
+
 def test_latest_version_keeps_distinct_ties(spark):
     rows = [("1", "甲", "5", 2), ("1", "乙", "5", 2), ("1", "甲", "5", 2), ("1", "甲", "4", 1), (None, "甲", "1", 9)]
     fact = _fact(spark, rows)
