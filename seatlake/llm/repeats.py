@@ -24,6 +24,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,14 +78,14 @@ def _emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def cut(text: bytes, strings: Sequence[tuple[int, int]]) -> tuple[bytes, int, int]:
-    """What is left of a text, and how many bytes and runs of bytes go; ``strings``: first string and bit mask of each run."""
-    edges = np.zeros(len(text) + 1, np.int64)
-    for first, mask in strings:
-        at = first + np.flatnonzero([mask >> i & 1 for i in range(CHOICES)])
-        np.add.at(edges, at, 1)
-        np.add.at(edges, at + LENGTH, -1)
-    gone = np.cumsum(edges[:-1]) > 0
+def cut(text: bytes, first: np.ndarray, masks: np.ndarray) -> tuple[bytes, int, int]:
+    """What is left of a text, and how many bytes and runs of bytes go; first string and bit mask of each run in it."""
+    run, string = np.nonzero(np.unpackbits(masks.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+    begun = np.zeros(len(text) + LENGTH, np.int32)
+    begun[LENGTH + first[run] + string] = 1
+    begun = np.cumsum(begun, dtype=np.int32)
+    # A byte goes if a string began at it or at one of the bytes less than a length before.
+    gone = begun[LENGTH:] > begun[:-LENGTH]
     kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
     return kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())
 
@@ -165,9 +166,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, parts = batch["text"].to_pylist(), []
-            for text, copy, strings in zip(texts, batch["copy"].to_pylist(), batch["strings"].to_pylist()):
-                parts.append((b"", len(text), 1) if copy else cut(text, [(s["first"], s["mask"]) for s in strings]) if strings else (text, 0, 0))
+            texts, strings = batch["text"].to_pylist(), batch["strings"]
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(strings), 0).to_numpy(zero_copy_only=False))
+            first, masks = (pc.struct_field(strings.flatten(), name).to_numpy() for name in ("first", "mask"))
+            parts = [
+                (b"", len(text), 1) if copy else cut(text, first[start:end], masks[start:end]) if end > start else (text, 0, 0)
+                for text, copy, start, end in zip(texts, batch["copy"].to_pylist(), np.append(0, ends), ends)
+            ]
             kept, gone, spans = zip(*parts) if parts else ((), (), ())
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "kept_text": pa.array(kept, pa.binary()), "n_bytes": pa.array(map(len, texts), pa.int64()),
