@@ -5,7 +5,7 @@ document with a smaller id. All such strings are suffixes of the corpus cut at
 ``LENGTH``, far too many to sort. So only a cover of the positions is compared
 first: in every string the ``GRAM`` bytes with the smallest hash are its anchor.
 Equal strings have equal anchors at equal offsets, wherever they lie; that is what
-a difference cover guarantees too, but this one holds a sixteenth of the positions
+a difference cover guarantees too, but this one holds a fourteenth of the positions
 and neighbouring strings share their anchor.
 
 1. Documents with equal texts count as one, the earliest; the others go whole.
@@ -21,6 +21,7 @@ Each document then gets the strings to remove as one bit mask for each run.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from seatlake.llm.tables import StepTables, written
 from seatlake.llm.words import BASE, BYTE_VALUES, blocks, mix, powers
 
 LENGTH = 50
-GRAM = 16
+#: Bytes of an anchor. Longer ones are more, but fewer of them meet by chance.
+GRAM = 24
 #: Anchors that a string can have; at most 63, so that a run fits a bit mask.
 CHOICES = LENGTH - GRAM + 1
 
@@ -132,14 +134,20 @@ def repeated_strings(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     seen = steps.write(
         distinct.join(first_seen, ["anchor", "run_id"], "left")
-        .select("anchor", "run_id", F.coalesce("seen", F.array_repeat("doc_id", F.col("count"))).alias("seen")),
+        .select("anchor", "run_id", "count", "seen", F.col("doc_id").alias("earliest")),
         "repeat-seen",
     )
     steps.drop("repeat-distinct")
-    bit = F.transform("seen", lambda least, i: F.when(least < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
+    power = partial(F.call_function, "shiftleft", F.lit(1).cast("long"))
+    none = F.lit(0).cast("long")
+    bits = F.transform("seen", lambda least, i: F.when(least < F.col("doc_id"), power(i)).otherwise(none))
+    # All strings of an anchor's only run were first seen where the run was.
+    mask = F.when(F.col("seen").isNotNull(), F.aggregate(bits, none, lambda a, b: a + b)).when(
+        F.col("earliest") < F.col("doc_id"), power(F.col("count")) - 1
+    ).otherwise(none)
     found_strings = steps.write(
         holders.join(seen, ["anchor", "run_id"])
-        .select("doc_id", "text_key", "first", F.aggregate(bit, F.lit(0).cast("long"), lambda a, b: a + b).alias("mask")).where("mask != 0")
+        .select("doc_id", "text_key", "first", mask.alias("mask")).where("mask != 0")
         .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("first", "mask")).alias("strings")),
         "repeat-strings",
     )
