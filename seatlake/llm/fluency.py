@@ -2,14 +2,20 @@
 
 A word is scored by how often it follows the word before it; a pair that occurs
 less than ``LEAST`` times in the corpus falls back to the word's own frequency,
-discounted by ``BACKOFF``. Words rarer than one in ``VOCABULARY`` count as one
-unknown word, so the vocabulary has at most that many entries and is the only
-thing sent to every task.
-
-The sum over a document splits in two. The frequency part needs the vocabulary
-alone. For the pairs, a count table is summed over the corpus, partitioned by
-pair, and joined to the pairs of all documents; every pair found adds the
-difference to its document.
+discounted by ``BACKOFF``. A pair seen once was seen in the scored document
+itself and says nothing about it.
+
+Every word and every pair of the corpus is counted, in three steps:
+
+1. Texts are packed into blocks of about ``BLOCK_BYTES``, each with the sorted
+   hashes of its distinct words and pairs (its terms).
+2. The range of hashes is cut into slots, as many as the corpus needs. A slot
+   gets its part of the terms of every block, adds up their counts and returns
+   the sums to the blocks.
+3. Each block scores its documents with the sums of its own terms.
+
+A term crosses the network once for a block, however often the block holds it,
+and no task holds more than one slot or one block.
 """
 
 from __future__ import annotations
@@ -22,54 +28,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.llm.tables import written
-from seatlake.llm.words import blocks, word_hashes
+from seatlake.llm.words import blocks, ngrams, word_hashes
 
-VOCABULARY = 50_000
 BACKOFF = 0.4
 LEAST = 2
-#: Distinct words that a task gathers before it passes their counts on.
-GATHERED = 1 << 19
+BLOCK_BYTES = 8 << 20
+#: Words of the corpus for each slot.
+SLOT_WORDS = 1 << 20
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
-
-    def passed() -> pa.RecordBatch:
-        return pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(counts)})
-
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block: its documents, its distinct words and where they stand."""
     for batch in batches:
         texts = batch["text"].to_pylist()
-        for start, end in blocks(texts, 2 << 20):
-            found, n = np.unique(word_hashes(texts[start:end])[0], return_counts=True)
-            words, place = np.unique(np.concatenate([words, found]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), len(words)).astype(np.int64)
-            if len(words) > GATHERED:
-                yield passed()
-                words, counts = words[:0], counts[:0]
-    yield passed()
-
-
-class Vocabulary:
-    """Frequent words with their counts; the last entry stands for all others."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
-        order = np.argsort(words)
-        self.words, self.total = words[order], max(total, 1)
-        self.counts = np.append(counts[order], max(total - counts.sum(), 1)).astype(float)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.words, hashes)
-        known = at < len(self.words)
-        known[known] = self.words[at[known]] == hashes[known]
-        return np.where(known, at, len(self.words))
-
-
-def count_vocabulary(texts: DataFrame) -> Vocabulary:
-    """Words at or above the frequency of one in ``VOCABULARY``, counted over all texts."""
-    counts = written(texts.select("text").mapInArrow(_count_words, "word long, n long"), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") * VOCABULARY >= total).toArrow()
-    return Vocabulary(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), total)
+        for start, end in blocks(texts, BLOCK_BYTES):
+            parts = [word_hashes(texts[start + a : start + b]) for a, b in blocks(texts[start:end])]
+            words, places = np.unique(np.concatenate([hashes for hashes, _ in parts]), return_inverse=True)
+            yield pa.record_batch({
+                "doc_ids": pa.array([batch["doc_id"][start:end].to_pylist()], pa.list_(pa.int64())),
+                "sizes": pa.array([np.concatenate([np.diff(bounds) for _, bounds in parts])], pa.list_(pa.int64())),
+                "n_words": pa.array([len(places)], pa.int64()),
+                "words": pa.array([words.tobytes()], pa.binary()),
+                "places": pa.array([places.astype(np.int32).tobytes()], pa.binary()),
+            })
+
+
+class Block:
+    """Words and pairs of a packed block, each sorted by hash."""
+
+    def __init__(self, sizes: np.ndarray, words: bytes, places: bytes):
+        self.words, self.places = np.frombuffer(words, np.uint64), np.frombuffer(places, np.int32)
+        self.of = np.repeat(np.arange(len(sizes)), sizes)
+        #: Positions of the words that follow another one of their document.
+        self.after = 1 + np.flatnonzero(self.of[1:] == self.of[:-1])
+        pairs = ngrams(self.words[self.places], 2)[self.after - 1] if len(self.after) else self.words[:0]
+        self.pairs, self.pair_places, self.pair_counts = np.unique(pairs, return_inverse=True, return_counts=True)
+
+    def ranges(self, slots: int) -> list[tuple[int, int, int, int]]:
+        """Start and end of the words, then of the pairs, that belong to each slot."""
+        edges = np.array([(i << 64) // slots for i in range(1, slots)], np.uint64)
+        words, pairs = ([0, *np.searchsorted(terms, edges).tolist(), len(terms)] for terms in (self.words, self.pairs))
+        return list(zip(words, words[1:], pairs, pairs[1:]))
+
+
+def _add_up(slot: pa.Table) -> pa.Table:
+    """The terms' counts summed over all blocks, for each block in the order of its terms."""
+    terms = [np.frombuffer(part, np.uint64) for part in slot["terms"].to_pylist()]
+    counts = np.concatenate([np.frombuffer(part, np.int32) for part in slot["counts"].to_pylist()])
+    _, place = np.unique(np.concatenate(terms), return_inverse=True)
+    sums = np.bincount(place, counts).astype(np.int64)[place]
+    parts = np.split(sums, np.cumsum([len(part) for part in terms])[:-1])
+    return pa.table({"block": slot["block"], "slot": slot["slot"], "sums": pa.array([part.tobytes() for part in parts], pa.binary())})
 
 
 def score_fluency(docs: DataFrame) -> DataFrame:
@@ -80,43 +89,51 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     has a ``log_score`` of 0 and no mean.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    vocabulary = count_vocabulary(texts)
-    size = len(vocabulary.words)
+    packed = texts.mapInArrow(_pack, "doc_ids array<long>, sizes array<long>, n_words long, words binary, places binary")
+    packed = written(packed.withColumn("block", F.monotonically_increasing_id()), "word-blocks")
+    total = packed.agg(F.sum("n_words")).first()[0] or 0
+    slots = -(-total // SLOT_WORDS) or 1
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per document with its frequency part, and one per distinct pair of known words in it."""
-        alone = np.log(vocabulary.counts / vocabulary.total)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The terms of every block with their counts, one row per slot."""
         for batch in batches:
-            texts, ids = batch["text"].to_pylist(), batch["doc_id"]
-            for start, end in blocks(texts):
-                hashes, bounds = word_hashes(texts[start:end])
-                words, of = vocabulary.find(hashes), np.repeat(np.arange(end - start), np.diff(bounds))
-                first = np.ones(len(words), bool)
-                first[1:] = of[1:] != of[:-1]
-                base = np.bincount(of, alone[words] + np.where(first, 0, np.log(BACKOFF)), end - start)
-                at = np.flatnonzero(~first)
-                at = at[(words[at] < size) & (words[at - 1] < size)]
-                codes, times = np.unique((of[at] * size + words[at - 1]) * size + words[at], return_counts=True)
-                own, pair = codes // max(size * size, 1), codes % max(size * size, 1)
-                # What a pair found in the count table adds besides the logarithm of its count.
-                gain = -np.log(vocabulary.counts[pair // max(size, 1)]) - np.log(BACKOFF) - alone[pair % max(size, 1)]
-                rows = pa.array(np.concatenate([np.arange(start, end), start + own]))
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                block = Block(row["sizes"], row["words"], row["places"])
+                word_counts = np.bincount(block.places, minlength=len(block.words))
+                rows = [
+                    (slot, np.concatenate([block.words[a:b], block.pairs[c:d]]), np.concatenate([word_counts[a:b], block.pair_counts[c:d]]))
+                    for slot, (a, b, c, d) in enumerate(block.ranges(slots)) if a < b or c < d
+                ]
                 yield pa.record_batch({
-                    "doc_id": ids.take(rows),
-                    "pair": pa.array(np.concatenate([np.full(end - start, -1), pair])),
-                    "times": pa.array(np.concatenate([np.diff(bounds), times]).astype(np.int32)),
-                    "score": pa.array(np.concatenate([base, gain]).astype(np.float64)),
+                    "block": pa.array([row["block"]] * len(rows), pa.int64()),
+                    "slot": pa.array([slot for slot, _, _ in rows], pa.int64()),
+                    "terms": pa.array([terms.tobytes() for _, terms, _ in rows], pa.binary()),
+                    "counts": pa.array([counts.astype(np.int32).tobytes() for _, _, counts in rows], pa.binary()),
                 })
 
-    found = written(texts.mapInArrow(pairs, "doc_id long, pair long, times int, score double"), "word-pairs")
-    table = found.where("pair >= 0").groupBy("pair").agg(F.sum("times").alias("n")).where(F.col("n") >= LEAST)
-    gains = (
-        found.where("pair >= 0").join(table, "pair")
-        .select("doc_id", F.lit(0).alias("n_words"), (F.col("times") * (F.col("score") + F.log("n"))).alias("score"))
-    )
+    def score(blocks: pa.Table, slot_sums: pa.Table) -> pa.Table:
+        row = blocks.to_pylist()[0]
+        block = Block(row["sizes"], row["words"], row["places"])
+        words, pairs = np.ones(len(block.words)), np.ones(len(block.pairs))
+        ranges = block.ranges(slots)
+        for slot, sums in zip(slot_sums["slot"].to_pylist(), slot_sums["sums"].to_pylist()):
+            a, b, c, d = ranges[slot]
+            words[a:b], pairs[c:d] = np.split(np.frombuffer(sums, np.int64), [b - a])
+        alone = np.log(words / max(total, 1))[block.places]
+        scores, n = alone.copy(), pairs[block.pair_places]
+        before = words[block.places[block.after - 1]]
+        scores[block.after] = np.where(n >= LEAST, np.log(n / before), np.log(BACKOFF) + alone[block.after])
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": pa.array(row["sizes"], pa.int64()),
+            "score": pa.array(np.bincount(block.of, scores, len(row["sizes"])).astype(np.float64)),
+        })
+
+    terms = packed.select("block", "sizes", "words", "places").mapInArrow(deal, "block long, slot long, terms binary, counts binary")
+    sums = written(terms.groupBy("slot").applyInArrow(_add_up, "block long, slot long, sums binary"), "term-sums")
+    scored = packed.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, score double")
     return (
-        found.where("pair < 0").select("doc_id", F.col("times").alias("n_words"), "score").unionByName(gains)
-        .groupBy("doc_id").agg(F.sum("n_words").cast("long").alias("n_words"), F.sum("score").alias("log_score"))
+        scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
         .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
         .withColumn("perplexity", F.exp(-F.col("mean_log_score")))
     )
