@@ -18,13 +18,16 @@ from seatlake.llm.tables import written
 from seatlake.llm.toxicity import fit_toxicity, reject_toxic
 from seatlake.sources.tables import read_table
 
+#: Percent of five-word shingles in common from which only one of two documents stays in the mix.
+NEAR_SHARE = 80
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return reject_toxic(docs, fit_toxicity(docs, read_table(spark, tables_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_SHARE)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,17 +1,18 @@
 """Near-duplicate documents by MinHash bands and odd sketches.
 
 A document is the set of its distinct five-word shingles. Documents are linked
-when their sets overlap by at least ``SHARE`` percent of their union, and every
+when their sets overlap by at least a given share of their union, and every
 document learns the smallest id it reaches over links.
 
 1. One pass over the texts gives each document the size and a 128-bit digest of
-   its set, a MinHash sample and from it (a) the keys of ``BANDS`` bands and (b)
+   its set, a MinHash sample and from it (a) the keys of its bands and (b)
    an odd sketch: a bitmap in which each sampled value flips one bit. The bits in
    which two sketches differ tell high similarities apart sharply.
 2. Documents with equal sets count as one from here on, however many there are.
 3. Documents that share a band are compared by sketch, and those similar enough
-   are joined into families. Two documents linked by the rule share a band with
-   a probability of 1 - 3e-7 or more, and so a family.
+   are joined into families. Bands and sketch limit follow from the share: two
+   documents linked by the rule share a band with a probability of 1 - ``MISSED``
+   or more, and so a family.
 4. Only documents of families are read again. Their whole sets are compared,
    which decides the links.
 
@@ -34,22 +35,36 @@ from seatlake.llm.words import blocks, mix, ngrams, word_hashes
 from seatlake.operators.graph import bipartite_components
 
 WORDS = 5
+#: Percent of their union that the sets of linked documents share, unless told otherwise.
 SHARE = 85
-BANDS = 32
-ROWS = 6
+#: Hash functions of a MinHash sample.
+SAMPLE = 192
+#: Probability that two documents of just the share have no band in common.
+MISSED = 3e-7
 SKETCH_BITS = 1024
-#: Similarity below which sketches rule a link out: five standard deviations of the sample below ``SHARE``.
-CANDIDATE = 0.70
 BLOCK_ROWS = 1000
 
 _random = np.random.default_rng(85)
-_FLIPS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
-_FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_FLIPS = _random.integers(0, 1 << 32, SAMPLE, dtype=np.uint32)
+_FACTORS = _random.integers(0, 1 << 31, SAMPLE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
+def band_rows(share: int) -> int:
+    """Sampled values for each band: as many as still find links at ``share`` percent."""
+    for rows in range(SAMPLE, 1, -1):
+        if (1 - (share / 100) ** rows) ** (SAMPLE // rows) <= MISSED:
+            return rows
+    return 1
+
+
+def candidate_limit(share: int) -> float:
+    """Similarity below which sketches rule a link out: six standard deviations of the sample below ``share`` percent."""
+    return share / 100 - 6 * (share / 100 * (1 - share / 100) / SAMPLE) ** 0.5
 
 
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     """Smallest value of the set under each hash function."""
-    least = np.full(BANDS * ROWS, 0xFFFFFFFF, dtype=np.uint32)
+    least = np.full(SAMPLE, 0xFFFFFFFF, dtype=np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(short), 256):
         values = short[start : start + 256, None] ^ _FLIPS
@@ -58,18 +73,19 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
-    """One key per band; samples in rows."""
-    parts = least.reshape(len(least), BANDS, ROWS).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), parts.shape[:2]).copy()
-    for i in range(ROWS):
+def band_keys(least: np.ndarray, rows: int) -> np.ndarray:
+    """One key per band of ``rows`` values; samples in rows."""
+    bands = SAMPLE // rows
+    parts = least[:, : bands * rows].reshape(len(least), bands, rows).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), parts.shape[:2]).copy()
+    for i in range(rows):
         keys = mix(keys * np.uint64(31) + parts[:, :, i])
     return keys.view(np.int64)
 
 
 def odd_sketches(least: np.ndarray) -> np.ndarray:
     """Parity bitmap of each sample (rows of 64-bit words)."""
-    place = mix(least.astype(np.uint64) * np.uint64(BANDS * ROWS) + np.arange(BANDS * ROWS, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
+    place = mix(least.astype(np.uint64) * np.uint64(SAMPLE) + np.arange(SAMPLE, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
     rows = np.arange(len(least))[:, None]
     flips = np.bincount((rows * SKETCH_BITS + place.astype(np.int64)).ravel(), minlength=len(least) * SKETCH_BITS)
     return np.packbits((flips & 1).astype(bool).reshape(len(least), SKETCH_BITS), axis=1).view(np.uint64)
@@ -79,7 +95,7 @@ def similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     """Estimated similarity of one sketch with others, from the bits in which they differ."""
     differ = np.bitwise_count(one ^ many).sum(-1, dtype=np.int64)
     apart = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * differ / SKETCH_BITS, 1e-9))
-    return 1 - apart / (2 * BANDS * ROWS)
+    return 1 - apart / (2 * SAMPLE)
 
 
 def shingle_sets(texts: Sequence[bytes | None]) -> Iterator[np.ndarray]:
@@ -90,19 +106,19 @@ def shingle_sets(texts: Sequence[bytes | None]) -> Iterator[np.ndarray]:
             yield np.unique(ngrams(words[bounds[i] : bounds[i + 1]], WORDS))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, samples = [], [], []
         for shingles in shingle_sets(batch["text"].to_pylist()):
             sizes.append(len(shingles))
             digests.append(np.array([mix(shingles).sum(), np.bitwise_xor.reduce(shingles, initial=0), len(shingles)], np.uint64)[:2].tobytes())
             samples.append(min_hashes(shingles))
-        least = np.stack(samples) if samples else np.empty((0, BANDS * ROWS), np.uint32)
+        least = np.stack(samples) if samples else np.empty((0, SAMPLE), np.uint32)
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
             "n_shingles": pa.array(sizes, pa.int64()),
             "digest": pa.array(digests, pa.binary()),
-            "bands": pa.FixedSizeListArray.from_arrays(pa.array(band_keys(least).ravel()), BANDS).cast(pa.list_(pa.int64())),
+            "bands": pa.FixedSizeListArray.from_arrays(pa.array(band_keys(least, rows).ravel()), SAMPLE // rows).cast(pa.list_(pa.int64())),
             "sketch": pa.array([row.tobytes() for row in odd_sketches(least)], pa.binary()),
         })
 
@@ -135,14 +151,14 @@ def spanning_links(similar: Callable[[int, np.ndarray], np.ndarray], ids: np.nda
     return least[group]
 
 
-def _join_by_sketch(group: pa.Table) -> pa.Table:
+def _join_by_sketch(group: pa.Table, limit: float) -> pa.Table:
     ids = group["doc_id"].to_numpy()
     sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-    least = spanning_links(lambda i, others: others[similarity(sketches[i], sketches[others]) >= CANDIDATE], ids)
+    least = spanning_links(lambda i, others: others[similarity(sketches[i], sketches[others]) >= limit], ids)
     return pa.table({"doc_id": ids, "hub": least})
 
 
-def _join_by_set(group: pa.Table) -> pa.Table:
+def _join_by_set(group: pa.Table, share: int) -> pa.Table:
     ids = group["doc_id"].to_numpy()
     sets = [np.frombuffer(b, np.uint64) for b in group["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
@@ -160,7 +176,7 @@ def _join_by_set(group: pa.Table) -> pa.Table:
         lengths = first[own + 1] - first[own]
         at = np.repeat(first[own] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
         shared = np.bincount(owners[at], minlength=len(ids))[others]
-        return others[100 * shared >= SHARE * (sizes[i] + sizes[others] - shared)]
+        return others[100 * shared >= share * (sizes[i] + sizes[others] - shared)]
 
     return pa.table({"doc_id": ids, "hub": spanning_links(linked, ids)})
 
@@ -178,17 +194,20 @@ def _components(links: DataFrame, name: str) -> DataFrame:
     return bipartite_components(written(both, "near-links"), "doc_id", "hub").withColumnRenamed("component", name)
 
 
-def link_near_duplicates(docs: DataFrame) -> DataFrame:
+def link_near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``, one row per row of ``docs``.
 
+    Documents are linked when their sets have ``share`` percent of their union in common.
+
     ``component_id`` is the smallest ``doc_id`` reachable over links, itself
     included. Texts without words are linked with nothing, nor are rows without a
     ``doc_id``, which are kept with a null ``component_id``. Rows that repeat a
     ``doc_id`` are judged each by its own text.
     """
+    rows, limit = band_rows(share), candidate_limit(share)
     signed = written(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-        .mapInArrow(_sign, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"),
+        .mapInArrow(lambda batches: _sign(batches, rows), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"),
         "near-signatures",
     )
     full = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -203,13 +222,13 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     compared = shared.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band")
     met = written(banded.join(compared, "band"), "near-bands").join(firsts.select("doc_id", "sketch"), "doc_id")
     families = _components(
-        block_pairs(met, "band", "doc_id").groupBy("band", "cell").applyInArrow(_join_by_sketch, "doc_id long, hub long"), "family"
+        block_pairs(met, "band", "doc_id").groupBy("band", "cell").applyInArrow(lambda group: _join_by_sketch(group, limit), "doc_id long, hub long"), "family"
     )
 
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).join(families, "doc_id")
     members = written(whole.mapInArrow(_sets, "doc_id long, family long, shingles binary"), "near-members")
     linked = _components(
-        block_pairs(members, "family", "doc_id").groupBy("family", "cell").applyInArrow(_join_by_set, "doc_id long, hub long"), "least"
+        block_pairs(members, "family", "doc_id").groupBy("family", "cell").applyInArrow(lambda group: _join_by_set(group, share), "doc_id long, hub long"), "least"
     )
 
     # Equal sets link documents too: an id that stands for several sets joins them.
@@ -222,12 +241,12 @@ def link_near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest ``doc_id``.
 
     Of rows that repeat a kept ``doc_id`` one stays. Rows without a ``doc_id`` stay.
     """
-    kept = link_near_duplicates(docs).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    kept = link_near_duplicates(docs, share).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("doc.text")))
     return (
         docs.where("doc_id IS NOT NULL").select("doc_id", F.struct(*docs.columns).alias("doc"))

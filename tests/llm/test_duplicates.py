@@ -2,6 +2,7 @@
 
 import hashlib
 
+import corpus_pipeline
 import numpy as np
 import pytest
 
@@ -31,6 +32,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(sets[i]), least[i], i == least[i]) for i in sets}
 
 
+def test_the_share_decides_what_counts_as_a_copy(spark):
+    # Each text and its copy have 80 to 85 percent of their shingles in common.
+    random, rows = np.random.default_rng(3), []
+    for i in range(40):
+        words = [f"w{n}" for n in random.integers(0, 1 << 30, 200)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[: 179 + i % 4] + [f"new{n}" for n in range(21 - i % 4)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(0.8 <= len(a & b) / len(a | b) < 0.85 for a, b in zip(*[[shingles(t) for _, t in rows[k::2]] for k in (0, 1)]))
+    assert neardup.drop_near_duplicates(docs).count() == 80
+    assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == set(range(0, 80, 2))
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(neardup, "BLOCK_ROWS", 4)
     docs = spark.createDataFrame([(i, passage(5, 200) + f" tail{i}") for i in range(30)], "doc_id long, text string")
