@@ -65,7 +65,7 @@ def tile(text: np.ndarray, item: np.ndarray, least: int = SEED) -> tuple[int, in
 class Benchmark:
     """A block of items, indexed by the seeds they hold. An item shorter than a seed is a seed itself."""
 
-    def __init__(self, items: Sequence[tuple[int, bytes]]):
+    def __init__(self, items: Sequence[tuple[int | None, bytes]]):
         self.ids = [item_id for item_id, _ in items]
         words, bounds = word_hashes([text.translate(LETTERS_AND_DIGITS) for _, text in items])
         self.words = [words[a:b] for a, b in zip(bounds, bounds[1:])]
@@ -110,9 +110,9 @@ class Benchmark:
 
 
 def benchmark_blocks(items: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Benchmark]:
-    """The items with an id and words, in blocks of about ``block_bytes``."""
+    """The items with a text, in blocks of about ``block_bytes``."""
     block, size = [], 0
-    for row in items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("binary")).toLocalIterator():
+    for row in items.where("text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text").cast("binary")).toLocalIterator():
         if block and size + len(row[1]) > block_bytes:
             yield Benchmark(block)
             block, size = [], 0
@@ -137,7 +137,8 @@ def find_contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVER
     """``doc_id, item_id, item_words, covered_words, longest_run, coverage`` for every document that holds a benchmark item.
 
     Clean documents have no row. Null and empty texts hold nothing; a repeated
-    row is reported each time, as is a repeated item.
+    row is reported each time, as is a repeated item. An item without an id is
+    reported with a null ``item_id``.
     """
     parts = [
         docs.select("doc_id", F.inline(covered_items(block, coverage)(F.col("text"))))
@@ -148,7 +149,7 @@ def find_contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVER
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
+    """``docs`` without the documents that hold a benchmark item, with or without an id."""
     for block in benchmark_blocks(items):
         docs = docs.where(F.size(covered_items(block, coverage)(F.col("text"))) == 0)
     return docs

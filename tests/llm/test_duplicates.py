@@ -104,6 +104,13 @@ def test_reordered_items_are_found(spark, odd_docs):
     assert decontamination.drop_contaminated(odd_docs, items).count() == odd_docs.count()
 
 
+def test_items_without_an_id_are_found(spark):
+    items = spark.createDataFrame([(None, passage(30, 12)), (None, None), (7, passage(31, 12))], "item_id long, text string")
+    docs = spark.createDataFrame([(0, passage(8) + " " + passage(30, 12)), (1, passage(31, 12)), (2, passage(9))], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_contaminated(docs, items).collect()} == {(0, None), (1, 7)}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()] == [2]
+
+
 def test_tiles_take_the_longest_run_first():
     text, item = np.array([1, 2, 3, 9, 1, 2, 3, 4], np.uint64), np.array([1, 2, 3, 4, 7, 1, 2, 3], np.uint64)
     assert decontamination.tile(text, item, 3) == (7, 4)
