@@ -7,6 +7,9 @@ patterns and values form a graph. A pattern is as trustworthy as the values it
 introduces, a value as the best of its patterns; a few rounds of scoring carry the
 trust from the seeds to other values. Whatever else a trusted pattern introduces
 (a number with a wrong check digit, an account name) is reported as kind ``id``.
+Candidates are whole tokens that hold a digit or an inner hyphen, dot or underscore,
+and groups of digits with single spaces between them. A name of letters only is not
+told from a word and not found.
 
 Everything is column expressions, joins and aggregates. The graph holds distinct
 (word, value) pairs, so a word that precedes a third of all numbers is summed
@@ -52,7 +55,15 @@ FORMATS = (
     # Shorter runs of digits are no card numbers and hide none.
     Format("card", r"[0-9](?:[\x20-]?+[0-9]){13,}+", r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]"),
     Format("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]"),
-    Format("id", r"(?:\G|(?<![A-Za-z0-9]))(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{6,}+", r"[0-9]"),
+    Format(
+        "id",
+        r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][._-])(?=[A-Za-z]*+(?:[0-9]|[._-][A-Za-z0-9]))(?:"
+        # Account numbers in groups of four after a country and two check digits.
+        r"[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}+(?:\x20[A-Z0-9]{1,3}(?![A-Za-z0-9]))?+(?![A-Za-z0-9])"
+        r"|[0-9]++(?![A-Za-z])(?:[\x20._-][0-9]++(?![A-Za-z]))*+(?:[._-][A-Za-z0-9]++)*+"
+        r"|[A-Za-z0-9]++(?:[._-][A-Za-z0-9]++)*+)",
+        r"[0-9]|[A-Za-z][._-][A-Za-z]",
+    ),
 )
 
 
