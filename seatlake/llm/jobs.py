@@ -13,6 +13,7 @@ from seatlake.llm.neighbours import nearest_vectors
 from seatlake.llm.personal_data import find_personal_data
 from seatlake.llm.repeats import repeat_digest
 from seatlake.llm.sharding import shard_slots
+from seatlake.llm.simhash import simhash_groups
 from seatlake.llm.toxicity import score_documents
 from seatlake.sources.tables import read_table
 
@@ -66,3 +67,8 @@ def document_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
     return repeat_digest(read_table(spark, tables_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and its group of nearly equal fingerprints."""
+    return simhash_groups(read_table(spark, tables_dir, "documents"))
