@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from seatlake.llm.linking import LINKS, block_cells, components, least_linked
 from seatlake.llm.tables import written
@@ -53,9 +53,9 @@ def fingerprint(text: bytes | None) -> int:
     ones = np.zeros(64, np.int64)
     for at in range(0, len(starts), PIECE):
         pairs = zip(starts[at : at + PIECE].tolist(), ends[at : at + PIECE].tolist())
-        hashes = np.array([xxh64_intdigest(flat[start:end], SEED) for start, end in pairs], np.uint64)
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(starts), bitorder="little").view(np.uint64)[0])
+        hashes = b"".join([xxh64_digest(flat[start:end], SEED) for start, end in pairs])
+        ones += np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint32)
+    return int.from_bytes(np.packbits(2 * ones > len(starts)).tobytes())
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
