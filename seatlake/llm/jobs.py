@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seatlake.llm.codes import compress_vectors
 from seatlake.llm.decontamination import find_contaminated
+from seatlake.llm.divergence import source_divergence
 from seatlake.llm.fluency import score_fluency
 from seatlake.llm.language import document_languages
 from seatlake.llm.mixing import mix_sizes
@@ -72,3 +74,13 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and its group of nearly equal fingerprints."""
     return simhash_groups(read_table(spark, tables_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding compressed to a four-byte code, with its error."""
+    return compress_vectors(read_table(spark, tables_dir, "embeddings"))
