@@ -32,7 +32,7 @@ SMOOTHING = 5
 #: Terms listed for a source.
 TOP_TERMS = 50
 #: Counts (terms x sources) of a slice, about.
-SLICE_CELLS = 1 << 21
+SLICE_CELLS = 1 << 18
 #: Entries that a task counts before it passes them on.
 HELD_TERMS = 500_000
 
@@ -83,25 +83,24 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of every term by language and source; the term '' counts all documents."""
     held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
-    def rows() -> pa.RecordBatch:
-        lines = [(*group, term, said[term], n) for group, (said, docs) in held.items() for term, n in docs.items()]
-        lang, source, term, said, docs = zip(*lines) if lines else [()] * 5
-        return pa.record_batch({
-            "lang": pa.array(lang, pa.string()), "source": pa.array(source, pa.string()), "term": pa.array(term, pa.binary()),
-            "n": pa.array(said, pa.int64()), "docs": pa.array(docs, pa.int64()),
-        })
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (said, docs) in held.items():
+            yield pa.record_batch({
+                "lang": pa.repeat(pa.scalar(lang), len(docs)), "source": pa.repeat(pa.scalar(source), len(docs)),
+                "term": pa.array(docs.keys(), pa.binary()), "n": pa.array(map(said.__getitem__, docs), pa.int64()), "docs": pa.array(docs.values(), pa.int64()),
+            })
+        held.clear()
 
     for batch in batches:
         for lang, source, text in zip(*(batch[name] for name in ("lang", "source", "text"))):
             said, docs = held.setdefault((lang.as_py(), source.as_py()), (Counter(), Counter()))
-            terms = Counter(text.as_py().translate(LETTERS_ONLY).split())
+            terms = text.as_py().translate(LETTERS_ONLY).split()
             said.update(terms)
-            docs.update(terms.keys())
+            docs.update(set(terms))
             docs[b""] += 1
         if sum(len(docs) for _, docs in held.values()) > HELD_TERMS:
-            yield rows()
-            held.clear()
-    yield rows()
+            yield from rows()
+    yield from rows()
 
 
 def billionths(part: np.ndarray, whole: int) -> np.ndarray:
@@ -117,41 +116,47 @@ def run_starts(counts: np.ndarray) -> list[np.ndarray]:
     """Where the runs of equal counts start in each column, after clustering the rows (terms) by the fullest columns."""
     fullest = np.argsort((counts > 0).sum(0), kind="stable")
     counts[:] = counts[np.lexsort(counts.T[fullest])]
-    return [np.concatenate([[0], np.flatnonzero(column[1:] != column[:-1]) + 1]) for column in counts.T]
+    return [np.flatnonzero(np.diff(column, prepend=-1)) for column in counts.T]
 
 
 def _compare_sources(group: pa.Table) -> pa.Table:
-    """Summed differences of all pairs of sources over one slice of a vocabulary.
+    """Differences of all pairs of sources over one slice of a vocabulary, and the slice's leading terms of each source.
 
-    A row without a term stands for a source and holds the words of its kept terms;
-    ``terms`` is the size of the whole vocabulary.
+    A row without a term stands for a source: ``n`` are its words and ``said`` those
+    of the language, kept terms only, and ``terms`` is the size of the whole vocabulary.
     """
     rows = group.to_pandas()
     sources = rows[rows["term"].isna()].sort_values("source").reset_index(drop=True)
     rows = rows[rows["term"].notna()]
-    names = sources["source"].to_numpy()
-    codes, terms = rows["term"].factorize()
+    names, smoothing = sources["source"].to_numpy(), SMOOTHING * int(sources["terms"][0])
+    wholes = [int(n) + smoothing for n in sources["n"]]
+    codes, terms = rows["term"].factorize(sort=True)
     counts = np.zeros((len(terms), len(names)), np.int64)
     counts[codes, np.searchsorted(names, rows["source"].to_numpy())] = rows["n"]
-    one, two, apart = [], [], []
+    found: list[tuple[str, str, bytes, int]] = []
+
     if len(terms):
-        starts = run_starts(counts)
-        shares = [
-            1 + billionths(counts[at, i] + SMOOTHING, int(sources["n"][i] + SMOOTHING * sources["terms"][i])) for i, at in enumerate(starts)
-        ]
+        said = np.zeros(len(terms), np.int64)
+        said[codes] = rows["said"]
+        usual = billionths(said + SMOOTHING, int(sources["said"][0]) + smoothing)
+        for name, count, whole in zip(names, counts.T, wholes):
+            more = np.where(count > 0, billionths(count + SMOOTHING, whole) - usual, 0)
+            leading = np.argsort(-more, kind="stable")[:TOP_TERMS]
+            found += [(name, "term", terms[i], int(more[i])) for i in leading if more[i] > 0]
+
+    starts = run_starts(counts)
+    shares = [billionths(counts[at, i] + SMOOTHING, wholes[i]) for i, at in enumerate(starts)]
     for i in range(len(names)):
         for j in range(i + 1, len(names)):
-            value = 0
-            if len(terms):
-                merged = np.union1d(starts[i], starts[j])
-                length = np.diff(merged, append=len(terms))
-                mine, other = (shares[k][np.searchsorted(starts[k], merged, side="right") - 1] for k in (i, j))
-                value = int((np.abs(mine - other) * length).sum())
-            one.append(names[i])
-            two.append(names[j])
-            apart.append(value)
-    lang = pa.array([group["lang"][0].as_py()] * len(one), pa.string())
-    return pa.table({"lang": lang, "source": pa.array(one, pa.string()), "item": pa.array(two, pa.string()), "value": pa.array(apart, pa.int64())})
+            merged = np.union1d(starts[i], starts[j])
+            one, two = (shares[k][np.searchsorted(starts[k], merged, side="right") - 1] for k in (i, j))
+            apart = np.abs(one - two) * np.diff(merged, append=len(terms))
+            found.append((names[i], "pair", names[j].encode(), int(apart.sum())))
+    source, part, item, value = zip(*found) if found else [()] * 4
+    return pa.table({
+        "lang": pa.repeat(group["lang"][0], len(found)), "source": pa.array(source, pa.string()), "part": pa.array(part, pa.string()),
+        "item": pa.array(item, pa.binary()), "value": pa.array(value, pa.int64()),
+    })
 
 
 def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -174,38 +179,29 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     vocabulary = counted.where("term != X''").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("said")).where(F.col("docs") >= min_docs)
     kept = written(counted.drop("docs").join(vocabulary.drop("docs"), ["lang", "term"]), "kept-terms")
 
-    words = kept.groupBy("lang", "source").agg(F.sum("n").alias("n"))
-    sizes = kept.groupBy("lang", "term").agg(F.first("said").alias("said")).groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("said").alias("said"))
-    sources = counted.where("term = X''").select("lang", "source")
+    sizes = (
+        kept.groupBy("lang", "term").agg(F.first("said").alias("said"))
+        .groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("said").alias("said"))
+    )
     slices = F.ceil(F.col("terms") * F.count(F.lit(1)).over(Window.partitionBy("lang")) / SLICE_CELLS)
     sources = written(
-        sources.join(words, ["lang", "source"], "left").join(sizes, "lang", "left").na.fill(0)
+        counted.where("term = X''").select("lang", "source")
+        .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left").join(sizes, "lang", "left").na.fill(0)
         .withColumn("slices", F.greatest(slices, F.lit(1))),
         "sources",
     )
-
     # Every slice hears of every source, also of those without any of its terms.
-    heads = sources.select("lang", "source", F.lit(None).cast("binary").alias("term"), "n", "terms", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"))
-    cells = kept.join(sources.select("lang", "source", "terms", "slices"), ["lang", "source"]).select(
-        "lang", "source", "term", "n", "terms", F.pmod(F.xxhash64("term"), "slices").alias("slice")
-    )
-    apart = (
-        heads.unionByName(cells).groupBy("lang", "slice").applyInArrow(_compare_sources, "lang string, source string, item string, value long")
-        .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    heads = sources.withColumn("term", F.lit(None).cast("binary")).withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
+    cells = kept.join(sources.select("lang", "slices").distinct(), "lang").withColumn("slice", F.pmod(F.xxhash64("term"), "slices"))
+    found = (
+        heads.drop("slices").unionByName(cells.drop("slices"), allowMissingColumns=True)
+        .groupBy("lang", "slice").applyInArrow(_compare_sources, "lang string, source string, part string, item binary, value long")
+        .groupBy("lang", "source", "part", F.col("item").cast("string").alias("item")).agg(F.sum("value").alias("value"))
     )
-    pairs = apart.select("lang", "source", "item", "value", F.explode(F.array(F.lit(False), F.lit(True))).alias("turned")).select(
-        "lang", F.when(F.col("turned"), F.col("item")).otherwise(F.col("source")).alias("source"), F.lit("pair").alias("part"),
-        F.when(F.col("turned"), F.col("source")).otherwise(F.col("item")).alias("item"), "value",
-    )
-
-    def share(count: str, total: str) -> F.Column:
-        return F.expr(f"1 + (1000000000BD * ({count} + {SMOOTHING})) div ({total} + {SMOOTHING} * terms)")
-
-    totals = sources.join(sizes.select("lang", F.col("said").alias("all_said")), "lang").select("lang", "source", F.col("n").alias("total"), "terms", "all_said")
-    terms = kept.join(totals, ["lang", "source"]).select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), (share("n", "total") - share("said", "all_said")).alias("value")
-    ).where("value > 0")
+    both = F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))
+    ways = F.explode(F.when(F.col("part") == "pair", both).otherwise(F.slice(both, 1, 1))).alias("way")
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    return pairs.withColumn("rank", F.row_number().over(order)).unionByName(
-        terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_TERMS)
+    return (
+        found.select("lang", "part", "value", ways).select("lang", "way.source", "part", "way.item", "value")
+        .withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= TOP_TERMS))
     )

@@ -15,7 +15,7 @@ def in_sql(path, sql=divergence.SOURCE_DIVERGENCE_SQL):
     return sorted(con.execute(sql).fetchall(), key=str)
 
 
-@pytest.mark.parametrize("folder, cells, held", [("sf0.01", 1 << 21, 500_000), ("odd", 3000, 100)])
+@pytest.mark.parametrize("folder, cells, held", [("sf0.01", 1 << 18, 500_000), ("odd", 3000, 100)])
 def test_differences_match_sql(spark, monkeypatch, folder, cells, held):
     monkeypatch.setattr(divergence, "SLICE_CELLS", cells)
     monkeypatch.setattr(divergence, "HELD_TERMS", held)
