@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatlake.llm.tables import written
@@ -26,19 +26,21 @@ TASK_LINKS = 2_000_000
 LINKS = "node long, hub long"
 
 
-def block_cells(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """``rows`` with a column ``cell``; any two rows of a group ``key`` meet in a cell of bounded size.
+def block_cells(rows: DataFrame, key: str, order: str, weight: Column | None = None) -> DataFrame:
+    """``rows`` with a long column ``cell``; any two rows of a group ``key`` meet in a cell of bounded size.
 
     A group of up to ``BLOCK_ROWS`` rows is one cell. A larger one is cut into
-    blocks by a hash of ``order``, and each pair of blocks is a cell. ``cell``
-    names the group too, so grouping by it alone deals the cells of one group to
-    different tasks.
+    blocks by a hash of ``order``, and each pair of blocks is a cell. With
+    ``weight``, a row counts as that many. Group or partition by ``cell`` alone, so
+    that the cells of one group go to different tasks. (It is a hash: cells that
+    collide are compared with each other as well.)
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("_blocks")).where("_blocks > 1")
+    size = F.sum(F.lit(1) if weight is None else weight)
+    sizes = rows.groupBy(key).agg(F.ceil(size / BLOCK_ROWS).alias("_blocks")).where("_blocks > 1")
     block = F.coalesce(F.pmod(F.xxhash64(order), F.col("_blocks")), F.lit(0))
     cells = F.transform(
         F.sequence(F.lit(0).cast("long"), F.coalesce("_blocks", F.lit(1)) - 1),
-        lambda other: F.struct(F.col(key).alias("key"), F.least(other, block).alias("one"), F.greatest(other, block).alias("two")),
+        lambda other: F.xxhash64(key, F.least(other, block), F.greatest(other, block)),
     )
     return rows.join(sizes, key, "left").withColumn("cell", F.explode(cells)).drop("_blocks")
 

@@ -16,9 +16,8 @@ document learns the smallest id it reaches over links.
 4. Only documents of families are read again. Their whole sets are compared,
    which decides the links.
 
-Shared bands and families are cut into blocks of ``BLOCK_ROWS``; every pair of
-blocks is one group of bounded size. A group returns one row per document, not
-its pairs.
+Shared bands and families are compared in cells of bounded size. A cell returns
+one row per document, not its pairs.
 """
 
 from __future__ import annotations
@@ -30,9 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatlake.llm.linking import LINKS, block_cells, components
 from seatlake.llm.tables import written
 from seatlake.llm.words import blocks, mix, ngrams, word_hashes
-from seatlake.operators.graph import bipartite_components
 
 WORDS = 5
 #: Percent of their union that the sets of linked documents share, unless told otherwise.
@@ -42,7 +41,8 @@ SAMPLE = 192
 #: Probability that two documents of just the share have no band in common.
 MISSED = 3e-7
 SKETCH_BITS = 1024
-BLOCK_ROWS = 1000
+#: Shingles that count as one more row when families are cut into cells.
+ROW_SHINGLES = 4000
 
 _random = np.random.default_rng(85)
 _FLIPS = _random.integers(0, 1 << 32, SAMPLE, dtype=np.uint32)
@@ -123,21 +123,6 @@ def _sign(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBat
         })
 
 
-def block_pairs(rows: DataFrame, key: str, order: str) -> DataFrame:
-    """Rows of every group ``key``, dealt to ``cell`` so that any two of a group meet in a cell of bounded size.
-
-    A group of up to ``BLOCK_ROWS`` rows is one cell; a larger one is cut into
-    blocks by a hash of ``order``, and each pair of blocks is a cell.
-    """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("_blocks")).where("_blocks > 1")
-    block = F.pmod(F.xxhash64(order), F.col("_blocks"))
-    dealt = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.coalesce("_blocks", F.lit(1)) - 1),
-        lambda other: F.struct(F.least(other, F.coalesce(block, F.lit(0))).alias("a"), F.greatest(other, F.coalesce(block, F.lit(0))).alias("b")),
-    )
-    return rows.join(sizes, key, "left").withColumn("cell", F.explode(dealt)).drop("_blocks")
-
-
 def spanning_links(similar: Callable[[int, np.ndarray], np.ndarray], ids: np.ndarray) -> np.ndarray:
     """For each row of a group the smallest id it reaches over ``similar(i, others)``, which picks the similar ones."""
     group = np.arange(len(ids))
@@ -155,7 +140,7 @@ def _join_by_sketch(group: pa.Table, limit: float) -> pa.Table:
     ids = group["doc_id"].to_numpy()
     sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
     least = spanning_links(lambda i, others: others[similarity(sketches[i], sketches[others]) >= limit], ids)
-    return pa.table({"doc_id": ids, "hub": least})
+    return pa.table({"node": ids, "hub": least})
 
 
 def _join_by_set(group: pa.Table, share: int) -> pa.Table:
@@ -178,7 +163,7 @@ def _join_by_set(group: pa.Table, share: int) -> pa.Table:
         shared = np.bincount(owners[at], minlength=len(ids))[others]
         return others[100 * shared >= share * (sizes[i] + sizes[others] - shared)]
 
-    return pa.table({"doc_id": ids, "hub": spanning_links(linked, ids)})
+    return pa.table({"node": ids, "hub": spanning_links(linked, ids)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,13 +172,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": batch["doc_id"], "family": batch["family"], "shingles": pa.array(found, pa.binary())})
 
 
-def _components(links: DataFrame, name: str) -> DataFrame:
-    """``doc_id`` and the smallest id of its component, for documents linked with another one."""
-    links = links.where("doc_id != hub").distinct()
-    both = links.unionByName(links.select(F.col("hub").alias("doc_id"), "hub")).distinct()
-    return bipartite_components(written(both, "near-links"), "doc_id", "hub").withColumnRenamed("component", name)
-
-
 def link_near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``, one row per row of ``docs``.
 
@@ -221,18 +199,16 @@ def link_near_duplicates(docs: DataFrame, share: int = SHARE) -> DataFrame:
     # Bands shared by the same documents are compared once.
     compared = shared.groupBy("n", "x", "y").agg(F.min("band").alias("band")).select("band")
     met = written(banded.join(compared, "band"), "near-bands").join(firsts.select("doc_id", "sketch"), "doc_id")
-    families = _components(
-        block_pairs(met, "band", "doc_id").groupBy("band", "cell").applyInArrow(lambda group: _join_by_sketch(group, limit), "doc_id long, hub long"), "family"
-    )
+    alike = block_cells(met, "band", "doc_id").groupBy("cell").applyInArrow(lambda group: _join_by_sketch(group, limit), LINKS)
+    families = components(alike).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
     whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).join(families, "doc_id")
     members = written(whole.mapInArrow(_sets, "doc_id long, family long, shingles binary"), "near-members")
-    linked = _components(
-        block_pairs(members, "family", "doc_id").groupBy("family", "cell").applyInArrow(lambda group: _join_by_set(group, share), "doc_id long, hub long"), "least"
-    )
+    cells = block_cells(members, "family", "doc_id", 1 + F.length("shingles") / (8 * ROW_SHINGLES))
+    linked = components(cells.groupBy("cell").applyInArrow(lambda group: _join_by_set(group, share), LINKS))
 
     # Equal sets link documents too: an id that stands for several sets joins them.
-    named = sets.join(linked.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
+    named = sets.join(linked.toDF("first_id", "least"), "first_id", "left").select(
         "digest", F.coalesce("least", "first_id").alias("least")
     )
     return signed.join(named, "digest", "left").select(

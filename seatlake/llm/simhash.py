@@ -147,7 +147,7 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     ).where("n > 1")
     # Fingerprints that meet under several keys with the same start are compared once.
     compared = written(groups.groupBy(F.shiftright("key", 2 * SEGMENT + SEGMENT.bit_length() - 1).alias("start"), "n", "x", "y").agg(F.min("key").alias("key")).select("key"), "chain-keys")
-    met = block_cells(keys.join(compared, "key"), "key", "print").select(F.xxhash64("cell").alias("cell"), "key", "print")
+    met = block_cells(keys.join(compared, "key"), "key", "print").select("cell", "key", "print")
     return components(met.repartition("cell").sortWithinPartitions("cell").mapInArrow(_cell_links, LINKS))
 
 

@@ -6,7 +6,7 @@ import corpus_pipeline
 import numpy as np
 import pytest
 
-from seatlake.llm import decontamination, neardup, repeats
+from seatlake.llm import decontamination, linking, neardup, repeats
 from tests.conftest import data_dir
 from tests.llm.conftest import passage
 
@@ -45,7 +45,7 @@ def test_the_share_decides_what_counts_as_a_copy(spark):
 
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neardup, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 4)
     docs = spark.createDataFrame([(i, passage(5, 200) + f" tail{i}") for i in range(30)], "doc_id long, text string")
     assert {r.component_id for r in neardup.link_near_duplicates(docs).collect()} == {0}
 

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark import TaskContext
 
 from seatlake.llm import linking, simhash
 from tests.llm.conftest import passage
@@ -73,3 +74,17 @@ def test_groups_of_odd_documents(spark, odd_docs):
     expected = [(doc_id, f"{prints[text]:016x}", ids.get(least[prints[text]])) for doc_id, text in texts]
     assert sorted(rows, key=str) == sorted(expected, key=str)
     assert simhash.simhash_groups(odd_docs.limit(0)).collect() == []
+
+
+def test_cells_of_one_group_go_to_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 50)
+    rows = spark.range(500).selectExpr("id AS doc_id", "1L AS band")
+    cells = linking.block_cells(rows, "band", "doc_id").groupBy("cell").applyInPandas(
+        lambda group: group.assign(task=TaskContext.get().partitionId(), others=len(group))[["task", "cell", "others"]].head(1), "task int, cell long, others int"
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = cells.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(found) == 55 and len({row.task for row in found}) > 1 and max(row.others for row in found) < 200
