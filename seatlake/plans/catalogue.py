@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatlake.functions.seats import ascii_trim
-from seatlake.operators.dedupe import latest_versions
 from seatlake.plans.loading import parse_plan_lines, parsed_fields_sql
-from seatlake.plans.quality import CLEAN_ADMISSIONS_SQL, clean_admissions
+from seatlake.plans.quality import CURRENT_RECORDS_SQL, current_records
+from seatlake.session import work_root
 from seatlake.sources.records import upsert_records
 
 OFFER = ["uniname", "major_code", "city", "subject", "year"]
@@ -36,11 +36,12 @@ def offer_catalogue(
     Only the latest collected version of each record counts. A null is a value
     of its own in the five key columns; a group without any seats has null seats.
     """
-    current = latest_versions(clean_admissions(fact), "id", "fetched_at")
-    offers = current.groupBy(*OFFER).agg(F.sum("plan").alias("seats"))
-    # Distinct names first: the smallest text is then taken of few rows.
+    work_root(fact.sparkSession)
+    # Offers and names both follow from the seats of each offer under each name.
+    named = current_records(fact).groupBy(*OFFER, "profess").agg(F.sum("plan").alias("seats")).checkpoint()
+    offers = named.groupBy(*OFFER).agg(F.sum("seats").alias("seats"))
     names = (
-        current.where("major_code IS NOT NULL AND profess IS NOT NULL").select(F.col("major_code").alias("code"), "profess").distinct()
+        named.where("major_code IS NOT NULL AND profess IS NOT NULL").select(F.col("major_code").alias("code"), "profess").distinct()
         .groupBy("code").agg(F.min("profess").alias("m_name"))
     )
     tiers = ["in_985", "in_211", "first_class"]
@@ -55,9 +56,7 @@ _TRIMMED = "trim({}, chr(32)||chr(9)||chr(10)||chr(13)||chr(12)||chr(11))"
 _UNIVERSITY = _TRIMMED.format("uni_name")
 
 OFFER_CATALOGUE_SQL = f"""
-WITH cleaned AS (SELECT DISTINCT * FROM ({CLEAN_ADMISSIONS_SQL}) WHERE id IS NOT NULL),
-newest AS (SELECT id, max(fetched_at) AS fetched_at FROM cleaned GROUP BY id),
-latest AS (SELECT cleaned.* FROM cleaned JOIN newest USING (id, fetched_at)),
+WITH latest AS ({CURRENT_RECORDS_SQL}),
 names AS (SELECT major_code, min(profess) AS m_name FROM latest WHERE major_code IS NOT NULL GROUP BY major_code),
 homes AS (SELECT {_UNIVERSITY} AS uniname, min({_TRIMMED.format("city")}) AS home_city FROM university_locations GROUP BY 1),
 offers AS (SELECT uniname, major_code, city, subject, year, sum(plan) AS seats FROM latest GROUP BY ALL)

@@ -102,7 +102,7 @@ EVIDENCE_KEYS = ["uniname", "major_code", "sub_type", "city"]
 PRIOR_ROWS = 100.0
 
 
-def _spelled_track(col) -> F.Column:
+def spelled_track(col) -> F.Column:
     """The standard track a spelling stands for (trimmed, synonyms mapped), or null."""
     trimmed = ascii_trim(col)
     mapped = F.coalesce(
@@ -124,7 +124,7 @@ def track_inference(fact: DataFrame) -> DataFrame:
     for a respelling).
     """
     work_root(fact.sparkSession)
-    spelled = fact.withColumn("track", _spelled_track(F.col("subject")))
+    spelled = fact.withColumn("track", spelled_track(F.col("subject")))
     standard = F.coalesce(F.col("subject").isin(*STANDARD_TRACKS), F.lit(False))
     counts = [f"n{i}" for i in range(len(STANDARD_TRACKS))]
     fine = (
@@ -175,7 +175,7 @@ def _province_features(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
     s = F.col(SEATS)
     fine = (
         with_seats(fact.withColumn("city", ascii_trim(F.col("city"))).where("city != ''"))
-        .groupBy("city", _spelled_track(F.col("subject")).alias("track"), "sub_type")
+        .groupBy("city", spelled_track(F.col("subject")).alias("track"), "sub_type")
         .agg(F.sum(F.when(s > 0, s)).alias("s_pos"), F.sum(s).alias("s_all"))
         .checkpoint(eager=True)
     )

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlake.plans import approx, breakdowns, catalogue, insights, loading, locations, publish, quality, reports
+from seatlake.plans import approx, breakdowns, catalogue, comparisons, history, insights, loading, locations, publish, quality, regional, reports, rules
 from seatlake.session import run_folder
 from seatlake.sources import sinks
 from seatlake.sources.records import upsert_records, write_records
@@ -314,12 +314,12 @@ def reload_corrected_files(spark: SparkSession, tables_dir: str, buckets: int =
     return catalogue.load_deliveries(spark, deliveries.where(second), path, buckets)
 
 
-def build_offer_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the offer catalogue as a table, in place of an earlier one, and return it."""
+def build_offer_catalogue(spark: SparkSession, tables_dir: str, namespace: str = "seatlake_offers") -> DataFrame:
+    """Store the offer catalogue as ``offer_catalogue`` in ``namespace``, in place of an earlier one, and return it."""
     folder = run_folder(spark, "catalogue")
     lists = [read_table(spark, tables_dir, name) for name in ("university_locations", "list_985", "list_211", "first_class_disciplines")]
     offers = catalogue.offer_catalogue(_fact(spark, tables_dir), *lists)
-    return store_replace(spark, offers, _namespace(folder), "offer_catalogue", "Current seats of every offer", folder)
+    return store_replace(spark, offers, namespace, "offer_catalogue", "Current seats of every offer", folder)
 
 
 def read_lookup_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,6 +416,13 @@ def stream_dedupe_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.read_deduped(spark, out)
 
 
+def stream_current_seats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream delivered plan files into seats per university, newest deliveries only; return the result table."""
+    out, checkpoint = _stream_folders(spark, "stream-current")
+    stream_jobs.current_seats(spark, tables_dir, out, checkpoint, file_glob="plan_deliveries.parquet")
+    return stream_jobs.read_current_seats(spark, out)
+
+
 # Forecasts, inference and clusters -------------------------------------------------------
 
 
@@ -429,3 +436,43 @@ def track_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def province_major_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.province_major_clusters(_fact(spark, tables_dir))
+
+
+def track_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.track_rules(read_table(spark, tables_dir, "regional_plans"))
+
+
+def complete_regional_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the regional offices' records, cleaned and filled, complete ones apart from the others; return all."""
+    found = regional.complete_plans(read_table(spark, tables_dir, "regional_plans"), read_table(spark, tables_dir, "university_locations"))
+    return regional.store_completed(found, os.path.join(run_folder(spark, "regional"), "plans"))
+
+
+# Comparisons and history -----------------------------------------------------------------
+
+
+def similar_universities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.similar_universities(_fact(spark, tables_dir))
+
+
+def province_quotas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.province_quotas(_fact(spark, tables_dir), read_table(spark, tables_dir, "exam_candidates"))
+
+
+def unusual_seat_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.unusual_seat_changes(_fact(spark, tables_dir))
+
+
+def plans_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.plans_as_of(_fact(spark, tables_dir))
+
+
+def refresh_reports_from_changes(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2021-07-15 00:00:00", buckets: int = 16
+) -> DataFrame:
+    """Store the seat reports of the records collected before ``cutoff``, then refresh them from those collected since."""
+    fact, at = _fact(spark, tables_dir), F.lit(cutoff).cast("timestamp_ntz")
+    path = os.path.join(run_folder(spark, "seat-reports"), "reports")
+    history.create_reports(spark, path, buckets)
+    history.refresh_reports(spark, fact.where(F.col("fetched_at") < at), path, buckets)
+    return history.refresh_reports(spark, fact.where(F.col("fetched_at") >= at), path, buckets)

@@ -37,6 +37,15 @@ CLEAN_ADMISSIONS_SQL = (
 )
 
 
+def current_records(fact: DataFrame) -> DataFrame:
+    """The cleaned fact with each record in its latest collected version only; rows without an id are left out."""
+    return latest_versions(clean_admissions(fact), "id", "fetched_at")
+
+
+CURRENT_RECORDS_SQL = f"""SELECT * FROM (SELECT DISTINCT * FROM ({CLEAN_ADMISSIONS_SQL}) WHERE id IS NOT NULL)
+QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY id)"""
+
+
 def null_profile(fact: DataFrame) -> DataFrame:
     """Null, empty, placeholder and padded counts for each of the 18 text columns."""
     return text_profile(fact, TEXT_COLUMNS)

@@ -46,6 +46,11 @@ PLAN_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Lines of plan files as the offices deliver them.
+PLAN_DELIVERIES_SCHEMA = T.StructType(
+    PLAN_LINES_SCHEMA.fields[:2] + [T.StructField("issued_at", T.TimestampNTZType(), True), T.StructField("line", T.StringType(), True)]
+)
+
 # Fixed string columns of each reference list.
 LOOKUP_COLUMNS = {
     "province_names": ["p_name"],

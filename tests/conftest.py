@@ -20,6 +20,7 @@ TABLES = [
     "admission_plans",
     "plan_lines",
     "plan_deliveries",
+    "regional_plans",
     "province_names",
     "list_985",
     "list_211",
