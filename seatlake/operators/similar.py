@@ -31,13 +31,16 @@ def _prefix(size: Column, bound: Column) -> Column:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, item: str, other: str) -> DataFrame:
-    """``item, other, n_common, similarity`` of distinct pairs."""
-    theirs = sets.select(F.col(item).alias(other), F.col("members").alias("their_members"))
-    common = F.size(F.array_intersect("members", "their_members"))
-    return (
-        pairs.select(item, other).distinct().join(sets.select(item, "members"), item).join(theirs, other)
-        .select(item, other, common.cast("long").alias("n_common"), (common / (F.size("members") + F.size("their_members") - common)).alias("similarity"))
+    """``item, other, n_common, similarity`` of the given pairs in both directions, each pair compared once."""
+    one, two = (sets.select(F.col(item).alias(name), F.col("members").alias(f"{name}_members")) for name in ("one", "two"))
+    common = F.size(F.array_intersect("one_members", "two_members"))
+    union = F.size("one_members") + F.size("two_members") - F.col("n_common")
+    found = (
+        pairs.select(F.least(item, other).alias("one"), F.greatest(item, other).alias("two")).distinct().join(one, "one").join(two, "two")
+        .withColumn("n_common", common.cast("long")).select("one", "two", "n_common", (F.col("n_common") / union).alias("similarity"))
     )
+    ways = F.inline(F.array(*(F.struct(F.col(a).alias(item), F.col(b).alias(other)) for a, b in (("one", "two"), ("two", "one")))))
+    return found.select(ways, "n_common", "similarity")
 
 
 def most_similar(rows: DataFrame, item: str, member: str, k: int, other: str = "other") -> DataFrame:
@@ -47,15 +50,16 @@ def most_similar(rows: DataFrame, item: str, member: str, k: int, other: str = "
     """
     work_root(rows.sparkSession)
     members = rows.where(F.col(item).isNotNull() & F.col(member).isNotNull()).select(item, member).distinct()
-    held = members.groupBy(member).agg(F.count(F.lit(1)).alias("holders"))
+    # Numbers stand for members from here on: they are compared much faster than texts.
+    held = members.groupBy(member).agg(F.count(F.lit(1)).alias("holders")).withColumn("number", F.monotonically_increasing_id()).checkpoint()
     sets = (
-        members.join(held, member).groupBy(item).agg(F.sort_array(F.collect_list(F.struct("holders", member))).alias("ranked"))
-        .select(item, F.size("ranked").alias("size"), F.col(f"ranked.{member}").alias("members")).checkpoint()
+        members.join(held, member).groupBy(item).agg(F.sort_array(F.collect_list(F.struct("holders", "number"))).alias("ranked"))
+        .select(item, F.size("ranked").alias("size"), F.col("ranked.number").alias("members")).checkpoint()
     )
-    places = sets.select(item, "size", F.posexplode("members").alias("place", member))
+    places = sets.select(item, "size", F.posexplode("members").alias("place", "number"))
 
     # Neighbours by size are the likeliest to be similar; k to either side bound every set with k partners there.
-    near = Window.partitionBy(member).orderBy("size", item)
+    near = Window.partitionBy("number").orderBy("size", item)
     beside = F.array(*(step(item, i).over(near) for step in (F.lag, F.lead) for i in range(1, k + 1)))
     seeds = (
         places.withColumn(other, beside).where(F.col("place") < SEED_MEMBERS)
@@ -66,14 +70,16 @@ def most_similar(rows: DataFrame, item: str, member: str, k: int, other: str = "
         .where(F.col("rank") == k).select(item, F.col("similarity").alias("bound"))
     )
     bounded = places.join(bounds, item, "left").withColumn("bound", F.coalesce("bound", F.lit(0.0)))
-    probes = bounded.where(F.col("place") < _prefix(F.col("size"), F.col("bound")))
-    theirs = places.select(F.col(item).alias(other), F.col("size").alias("their_size"), F.col("place").alias("their_place"), member)
+    # The join grows far beyond its input, so it keeps all partitions, which Spark would merge by size.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = bounded.where(F.col("place") < _prefix(F.col("size"), F.col("bound"))).repartition(partitions, "number")
+    theirs = places.select(F.col(item).alias(other), F.col("size").alias("their_size"), F.col("place").alias("their_place"), "number")
     fitting = (
         (F.col(item) != F.col(other))
         & (F.col("their_size") >= F.col("size") * F.col("bound") - 1e-9)
         & (F.col("their_size") * F.col("bound") <= F.col("size") + 1e-9)
         & (F.col("their_place") < _prefix(F.col("their_size"), F.col("bound")))
     )
-    pairs = probes.join(theirs, member).where(fitting)
+    pairs = probes.join(theirs, "number").where(fitting)
     ranked = top_k_per_group(_compared(pairs, sets, item, other), [item], "similarity", [other], k)
     return ranked.select(item, "rank", other, "n_common", "similarity")
