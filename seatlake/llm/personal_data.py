@@ -4,8 +4,8 @@ Mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern and checked (ranges, digit counts, Luhn sum). They then serve as seeds for
 a bootstrapped search: the word before an identifier is a lexical pattern, and
 patterns and values form a graph. A pattern is as trustworthy as the values it
-introduces, a value as the best of its patterns; a few rounds of scoring carry the
-trust from the seeds to other values. Whatever else a trusted pattern introduces
+introduces, and a value speaks for a pattern as far as another pattern is trusted
+with it; a few rounds of scoring carry the trust from the seeds to other values. Whatever else a trusted pattern introduces
 (a number with a wrong check digit, an account name) is reported as kind ``id``.
 Candidates are whole tokens that hold a digit or an inner hyphen, dot or underscore,
 and groups of digits with single spaces between them. A name of letters only is not
@@ -122,10 +122,13 @@ def trusted_patterns(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     edges = edges.withColumn("score", F.col("seed").cast("double"))
     for _ in range(rounds):
         patterns = edges.groupBy("pattern").agg((F.sum("score") / (F.count(F.lit(1)) + DOUBT)).alias("trust"))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("trust"))
+        told = edges.drop("score").join(patterns, "pattern")
+        told = told.join(told.groupBy("value").agg(F.max(F.struct("trust", "pattern")).alias("best")), "value")
+        # A pattern learns nothing of a value from itself, only from the best of the others.
+        second = told.where("pattern != best.pattern").groupBy("value").agg(F.max("trust").alias("second"))
+        others = F.when(F.col("pattern") != F.col("best.pattern"), F.col("best.trust")).otherwise(F.coalesce("second", F.lit(0.0)))
         edges = written(
-            edges.drop("score").join(values, "value")
-            .select("pattern", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("trust")).alias("score")),
+            told.join(second, "value", "left").select("pattern", "value", "seed", F.when(F.col("seed"), 1.0).otherwise(others).alias("score")),
             "identifier-graph",
         )
     return patterns.where(F.col("trust") >= TRUSTED)
