@@ -50,7 +50,24 @@ def tile(text: np.ndarray, item: np.ndarray, least: int = SEED) -> tuple[int, in
     """Number of words of ``item`` covered by tiles in ``text``, and the length of the longest tile."""
     free_text, free_item = np.ones(len(text), bool), np.ones(len(item), bool)
     text_runs, item_runs, longest = Runs(text), Runs(item), 0
-    for length in range(min(len(text), len(item)), least - 1, -1):
+
+    def shared(length: int) -> bool:
+        """Whether both still have a common run of this length free."""
+        found = []
+        for runs, free in ((text_runs, free_text), (item_runs, free_item)):
+            taken = np.concatenate([[0], np.cumsum(~free)])
+            found.append(runs.of(length)[taken[length:] == taken[: len(taken) - length]])
+        return bool(np.isin(found[1], found[0]).any())
+
+    length = min(len(text), len(item))
+    while length >= least:
+        # Where a run is shared, shorter ones are too, so the longest is found by halving.
+        shorter = least - 1
+        while shorter < length:
+            middle = (shorter + length + 1) // 2
+            shorter, length = (middle, length) if shared(middle) else (shorter, middle - 1)
+        if length < least:
+            break
         in_text, in_item = text_runs.of(length), item_runs.of(length)
         for j in np.flatnonzero(np.isin(in_item, in_text)):
             if free_item[j : j + length].all():
@@ -59,6 +76,7 @@ def tile(text: np.ndarray, item: np.ndarray, least: int = SEED) -> tuple[int, in
                         free_text[i : i + length] = free_item[j : j + length] = False
                         longest = max(longest, length)
                         break
+        length -= 1
     return int((~free_item).sum()), longest
 
 

@@ -39,6 +39,8 @@ GRAM = 24
 CHOICES = LENGTH - GRAM + 1
 
 _PLACE = np.uint64((1 << 28) - 1)
+#: Bytes of a text that are looked at together; their places must fit ``_PLACE``.
+PIECE = 1 << 26
 
 
 def runs(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,12 +74,14 @@ def _emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].to_pylist()
         for start, end in blocks(texts):
-            anchors, own, first, count = runs(texts[start:end])
-            rows = pa.array(own + start)
-            yield pa.record_batch({
-                "anchor": pa.array(anchors.view(np.int64)), "text_key": batch["text_key"].take(rows),
-                "first": pa.array(first.astype(np.int32)), "count": pa.array(count.astype(np.int32)),
-            })
+            # Every string begins in one piece; pieces overlap by the rest of it.
+            for at in range(0, max(map(len, texts[start:end]), default=0), PIECE):
+                anchors, own, first, count = runs([text[at : at + PIECE + LENGTH - 1] for text in texts[start:end]])
+                rows = pa.array(own + start)
+                yield pa.record_batch({
+                    "anchor": pa.array(anchors.view(np.int64)), "text_key": batch["text_key"].take(rows),
+                    "first": pa.array((first + at).astype(np.int32)), "count": pa.array(count.astype(np.int32)),
+                })
 
 
 def cut(text: bytes, first: np.ndarray, masks: np.ndarray) -> tuple[bytes, int, int]:
@@ -164,12 +168,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows without one keep their text and remove nothing.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    texts = texts.withColumn("text_key", F.xxhash64("text"))
+    # Equal texts are told by two independent hashes, as those that have an earlier copy go whole.
+    texts = texts.withColumn("text_key", F.xxhash64("text")).withColumn("check", F.xxhash64(F.lit(1), "text"))
     known = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= LENGTH))
-    keys = written(known.select("doc_id", "text_key").distinct(), "repeat-keys")
-    firsts = keys.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    copies = keys.join(firsts.withColumnRenamed("doc_id", "earliest"), "text_key").where("earliest < doc_id").select("doc_id", "text_key")
-    strings = repeated_strings(known, firsts)
+    keys = written(known.select("doc_id", "text_key", "check").distinct(), "repeat-keys")
+    firsts = keys.groupBy("text_key", "check").agg(F.min("doc_id").alias("doc_id"))
+    copies = keys.join(firsts.withColumnRenamed("doc_id", "earliest"), ["text_key", "check"]).where("earliest < doc_id").select("doc_id", "text_key")
+    strings = repeated_strings(known, firsts.drop("check"))
     removed = strings.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

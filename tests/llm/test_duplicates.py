@@ -4,6 +4,7 @@ import hashlib
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seatlake.llm import decontamination, linking, neardup, repeats
@@ -114,3 +115,36 @@ def test_items_without_an_id_are_found(spark):
 def test_tiles_take_the_longest_run_first():
     text, item = np.array([1, 2, 3, 9, 1, 2, 3, 4], np.uint64), np.array([1, 2, 3, 4, 7, 1, 2, 3], np.uint64)
     assert decontamination.tile(text, item, 3) == (7, 4)
+
+
+def greedy_tiles(text, item, least):
+    """Words covered and longest tile, trying every length down from the shorter sequence."""
+    free_text, free_item, longest = [True] * len(text), [True] * len(item), 0
+    for length in range(min(len(text), len(item)), least - 1, -1):
+        for j in range(len(item) - length + 1):
+            for i in range(len(text) - length + 1):
+                if item[j : j + length] == text[i : i + length] and all(free_item[j : j + length]) and all(free_text[i : i + length]):
+                    free_text[i : i + length] = free_item[j : j + length] = [False] * length
+                    longest = max(longest, length)
+    return free_item.count(False), longest
+
+
+def test_tiles_match_a_search_of_all_lengths():
+    random = np.random.default_rng(9)
+    for _ in range(60):
+        text, item = (random.integers(1, 4, random.integers(1, 40)).astype(np.uint64) for _ in range(2))
+        assert decontamination.tile(text, item, 3) == greedy_tiles(text.tolist(), item.tolist(), 3)
+
+
+def test_long_texts_have_the_same_anchors_in_pieces(monkeypatch):
+    random = np.random.default_rng(6)
+    texts = [bytes(random.integers(97, 101, size, dtype=np.uint8)) for size in (700, 0, 49, 50, 1234)]
+    batch = pa.record_batch({"text": pa.array(texts, pa.binary()), "text_key": pa.array(range(5), pa.int64())})
+
+    def anchors():
+        rows = [row for found in repeats._emit_runs(iter([batch])) for row in found.to_pylist()]
+        return sorted((row["text_key"], row["first"] + i, row["anchor"]) for row in rows for i in range(row["count"]))
+
+    whole = anchors()
+    monkeypatch.setattr(repeats, "PIECE", 90)
+    assert anchors() == whole and len(whole) == sum(max(len(text) - 49, 0) for text in texts)
