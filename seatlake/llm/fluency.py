@@ -64,11 +64,13 @@ class Block:
         pairs = ngrams(self.words[self.places], 2)[self.after - 1] if len(self.after) else self.words[:0]
         self.pairs, self.pair_places, self.pair_counts = np.unique(pairs, return_inverse=True, return_counts=True)
 
-    def ranges(self, slots: int) -> list[tuple[int, int, int, int]]:
-        """Start and end of the words, then of the pairs, that belong to each slot."""
-        edges = np.array([(i << 64) // slots for i in range(1, slots)], np.uint64)
-        words, pairs = ([0, *np.searchsorted(terms, edges).tolist(), len(terms)] for terms in (self.words, self.pairs))
-        return list(zip(words, words[1:], pairs, pairs[1:]))
+    def ranges(self, slots: int) -> dict[int, tuple[int, int, int, int]]:
+        """Start and end of the words, then of the pairs, for each slot that has any."""
+        half = np.uint64(32)
+        words, pairs = ((terms >> half) * np.uint64(slots) >> half for terms in (self.words, self.pairs))
+        used = np.union1d(words, pairs)
+        edges = [np.searchsorted(of, used, side).tolist() for of in (words, pairs) for side in ("left", "right")]
+        return dict(zip(used.tolist(), zip(*edges)))
 
 
 def _add_up(slot: pa.Table) -> pa.Table:
@@ -82,11 +84,11 @@ def _add_up(slot: pa.Table) -> pa.Table:
 
 
 def score_fluency(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_words, log_score, mean_log_score, perplexity`` of every document.
+    """``doc_id, n_words, log_score, mean_log_score, perplexity`` of every document, one row per row of ``docs``.
 
-    The scores are natural logarithms. Rows that repeat a ``doc_id`` are scored
-    as one document, those without one as another. A document without words
-    has a ``log_score`` of 0 and no mean.
+    The scores are natural logarithms. Rows that repeat a ``doc_id`` or have none
+    are scored each by its own text. A document without words has a ``log_score``
+    of 0 and no mean.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     packed = texts.mapInArrow(_pack, "doc_ids array<long>, sizes array<long>, n_words long, words binary, places binary")
@@ -103,7 +105,7 @@ def score_fluency(docs: DataFrame) -> DataFrame:
                 word_counts = np.bincount(block.places, minlength=len(block.words))
                 rows = [
                     (slot, np.concatenate([block.words[a:b], block.pairs[c:d]]), np.concatenate([word_counts[a:b], block.pair_counts[c:d]]))
-                    for slot, (a, b, c, d) in enumerate(block.ranges(slots)) if a < b or c < d
+                    for slot, (a, b, c, d) in block.ranges(slots).items()
                 ]
                 yield pa.record_batch({
                     "block": pa.array([row["block"]] * len(rows), pa.int64()),
@@ -126,14 +128,13 @@ def score_fluency(docs: DataFrame) -> DataFrame:
         scores[block.after] = np.where(n >= LEAST, np.log(n / before), np.log(BACKOFF) + alone[block.after])
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_words": pa.array(row["sizes"], pa.int64()),
-            "score": pa.array(np.bincount(block.of, scores, len(row["sizes"])).astype(np.float64)),
+            "log_score": pa.array(np.bincount(block.of, scores, len(row["sizes"])).astype(np.float64)),
         })
 
     terms = packed.select("block", "sizes", "words", "places").mapInArrow(deal, "block long, slot long, terms binary, counts binary")
     sums = written(terms.groupBy("slot").applyInArrow(_add_up, "block long, slot long, sums binary"), "term-sums")
-    scored = packed.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, score double")
+    scored = packed.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, log_score double")
     return (
-        scored.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
-        .withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+        scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
         .withColumn("perplexity", F.exp(-F.col("mean_log_score")))
     )

@@ -32,7 +32,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes of every document."""
-    return mix_sizes(read_table(spark, tables_dir, "documents")).drop("copies")
+    return mix_sizes(read_table(spark, tables_dir, "documents")).drop("copies", "source")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def round_copies(items: DataFrame, most_documents: int) -> DataFrame:
 
 
 def mix_sizes(docs: DataFrame, budget: float = 1.5) -> DataFrame:
-    """What the mix takes of each document: ``doc_id, size, source_size, target, taken, copies``.
+    """What the mix takes of each document: ``doc_id, size, source_size, target, taken, copies, source``.
 
     One row per row of ``docs``. ``size`` counts words (null text: 0), ``taken``
     the words taken with repeats: ``copies`` times the size, twice at most.
@@ -140,21 +140,25 @@ def mix_sizes(docs: DataFrame, budget: float = 1.5) -> DataFrame:
     copies = F.col("whole") + F.col("up").cast("long")
     return rounded.join(named, F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", F.col("size").cast("long").alias("size"), "source_size", "target",
-        (copies * F.col("size")).cast("long").alias("taken"), copies.cast("int").alias("copies"),
+        (copies * F.col("size")).cast("long").alias("taken"), copies.cast("int").alias("copies"), "source",
     )
 
 
 def mix_documents(docs: DataFrame, budget: float = 1.5) -> DataFrame:
     """``docs`` mixed to the targets: each row as often as the mix takes it (0 to 2 times), columns unchanged.
 
-    Rows that share a ``doc_id`` are decided one by one.
+    Rows that share a ``doc_id``, or have none, are decided one by one. Those that
+    agree in source and size too may stand in for each other, which changes no total.
     """
-    taken = mix_sizes(docs, budget).groupBy("doc_id").agg(F.sort_array(F.collect_list("copies")).alias("copies"))
-    taken = taken.withColumnRenamed("doc_id", "of")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    keys = ["doc_id", "source", "size"]
+    taken = mix_sizes(docs, budget).groupBy(*keys).agg(F.sort_array(F.collect_list("copies")).alias("copies"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("doc"))
+    same = F.lit(True)
+    for key in keys:
+        same = same & F.col(f"rows.{key}").eqNullSafe(F.col(f"taken.{key}"))
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc.text")))
     return (
-        docs.select("doc_id", F.struct(*docs.columns).alias("doc")).withColumn("turn", turn)
-        .join(taken, F.col("doc_id").eqNullSafe(F.col("of")))
+        rows.withColumn("turn", turn).alias("rows").join(taken.alias("taken"), same)
         .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.element_at("copies", F.col("turn")))))
         .select("doc.*")
     )

@@ -15,10 +15,9 @@ def in_sql(path, sql=divergence.SOURCE_DIVERGENCE_SQL):
     return sorted(con.execute(sql).fetchall(), key=str)
 
 
-@pytest.mark.parametrize("folder, cells, held", [("sf0.01", 1 << 18, 500_000), ("odd", 3000, 100)])
-def test_differences_match_sql(spark, monkeypatch, folder, cells, held):
+@pytest.mark.parametrize("folder, cells", [("sf0.01", 1 << 18), ("odd", 3000)])
+def test_differences_match_sql(spark, monkeypatch, folder, cells):
     monkeypatch.setattr(divergence, "SLICE_CELLS", cells)
-    monkeypatch.setattr(divergence, "HELD_TERMS", held)
     got = sorted((tuple(row) for row in source_differences(spark, data_dir(folder)).collect()), key=str)
     assert got == in_sql(f"{data_dir(folder)}/documents.parquet")
 

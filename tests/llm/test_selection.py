@@ -62,6 +62,13 @@ def test_mixed_rows_keep_their_columns(spark, odd_docs):
     assert mixing.mix_documents(odd_docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_mixed_one_by_one(spark):
+    docs = spark.createDataFrame([(i % 40 if i % 3 else None, "w " * (i % 17 + 1), "ab"[i % 2]) for i in range(300)], "doc_id long, text string, source string")
+    decided = mixing.mix_sizes(docs).agg(F.sum("taken")).first()[0]
+    delivered = [sorted(map(tuple, mixing.mix_documents(rows).collect()), key=str) for rows in (docs, docs.repartition(5))]
+    assert sum(len(text.split()) for _, text, _ in delivered[0]) == decided and delivered[0] == delivered[1]
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     folder = data_dir("sf0.001")
     got = corpus_pipeline.run(spark, folder)
