@@ -6,19 +6,19 @@ a search skips the side that cannot hold anything nearer than what it has found.
 ``relax`` makes it skip more: with 1 the search is exact, with larger values a
 side goes unless it comes nearer by that factor.
 
-The trees are built once and stored. Queries come in blocks of bounded size, and
-all queries of a block walk down a tree together.
+Trees and blocks of queries have a bounded size and are stored. Every tree meets
+every block of its vector length in a task of its own, where all queries of the block
+walk down the tree together.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatlake.llm.tables import written
@@ -28,6 +28,8 @@ LEAF_ROWS = 256
 QUERY_ROWS = 16_384
 RELAX = 1.5
 
+FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Vectors of length one, scaled by their largest part first so that no square over- or underflows."""
@@ -125,31 +127,21 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _plant(group: pa.Table) -> pa.Table:
-    tree = VantageTree(group["vec_id"].to_numpy(), unit(_matrix(group["embedding"])))
-    return pa.table({"size": group["size"][:1], "tree": pa.array([pickle.dumps(tree)], pa.large_binary()).cast(pa.binary())})
-
+def packed(vectors: DataFrame, rows: int, pack: Callable[[np.ndarray, np.ndarray], object], label: str) -> tuple[DataFrame, int]:
+    """``size, part, packed`` and the number of parts: what ``pack`` makes of the ids and unit vectors of each part.
 
-def build_trees(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """``size, tree``: one tree for each shard of vectors of equal length, written to the shared folder."""
-    rows = usable_vectors(vectors).withColumn("size", F.size("embedding"))
-    shards = -(-rows.count() // shard_rows) or 1
-    shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards))
-    return written(rows.withColumn("shard", shard).groupBy("size", "shard").applyInArrow(_plant, "size int, tree binary"), "vector-trees")
+    A part holds about ``rows`` vectors of one length. The table is written to the shared folder.
+    """
+    usable = usable_vectors(vectors).withColumn("size", F.size("embedding"))
+    parts = -(-usable.count() // rows) or 1
+    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts))
 
+    def run(group: pa.Table) -> pa.Table:
+        found = pickle.dumps(pack(group["vec_id"].to_numpy(), unit(_matrix(group["embedding"]))))
+        return pa.table({"size": group["size"][:1], "part": group["part"][:1], "packed": pa.array([found], pa.binary())})
 
-def query_blocks(queries: DataFrame, rows: int = QUERY_ROWS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and unit vectors of the queries, ``rows`` at most at a time and of one length."""
-    parts: dict[int, tuple[list, list]] = {}
-    for vec_id, embedding in usable_vectors(queries).toLocalIterator():
-        ids, vectors = parts.setdefault(len(embedding), ([], []))
-        ids.append(vec_id)
-        vectors.append(np.array(embedding))
-        if len(ids) == rows:
-            yield np.array(ids), unit(np.stack(vectors))
-            del parts[len(embedding)]
-    for ids, vectors in parts.values():
-        yield np.array(ids), unit(np.stack(vectors))
+    table = usable.withColumn("part", part).groupBy("size", "part").applyInArrow(run, "size int, part long, packed binary")
+    return written(table, label), parts
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, relax: float = RELAX) -> DataFrame:
@@ -159,23 +151,26 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 5, rela
     ``vec_id``. Vectors without a direction, or of another length than the query,
     take no part. Repeated rows count as often as they occur.
     """
-    trees = build_trees(vectors)
-
-    def search(ids: np.ndarray, points: np.ndarray) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = Nearest(ids, points, count)
-            for batch in batches:
-                for tree in batch["tree"]:
-                    pickle.loads(tree.as_py()).search(found, relax)
-            told = np.isfinite(found.scores)
-            yield pa.record_batch({
-                "query_id": pa.array(np.repeat(ids, told.sum(1))), "vec_id": pa.array(found.found[told]), "score": pa.array(found.scores[told]),
-            })
-
-        return trees.where(F.col("size") == points.shape[1]).select("tree").mapInArrow(run, "query_id long, vec_id long, score double")
-
-    parts = [search(*block) for block in query_blocks(queries)]
-    schema = "query_id long, vec_id long, score double"
-    found = reduce(DataFrame.unionByName, parts or [vectors.sparkSession.createDataFrame([], schema)])
+    trees, n_trees = packed(vectors, SHARD_ROWS, VantageTree, "vector-trees")
+    blocks, n_blocks = packed(queries, QUERY_ROWS, lambda ids, points: (ids, points), "vector-queries")
+
+    def search(tree: pa.Table, block: pa.Table) -> pa.Table:
+        if not (len(tree) and len(block)):  # no vectors of this length on one side
+            return FOUND.empty_table()
+        ids, points = pickle.loads(block["packed"][0].as_py())
+        found = Nearest(ids, points, count)
+        pickle.loads(tree["packed"][0].as_py()).search(found, relax)
+        told = np.isfinite(found.scores)
+        return pa.table([np.repeat(ids, told.sum(1)), found.found[told], found.scores[told]], FOUND)
+
+    def numbers(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+
+    pair = ["size", "tree", "block"]
+    found = (
+        trees.withColumnRenamed("part", "tree").withColumn("block", numbers(n_blocks)).groupBy(*pair)
+        .cogroup(blocks.withColumnRenamed("part", "block").withColumn("tree", numbers(n_trees)).groupBy(*pair))
+        .applyInArrow(search, "query_id long, vec_id long, score double")
+    )
     best = Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
