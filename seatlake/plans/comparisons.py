@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatlake.operators.similar import most_similar
-from seatlake.plans.common import PLAN_YEARS
+from seatlake.operators.skyline import skyline
+from seatlake.plans.common import PLAN_YEAR_SQL, PLAN_YEARS, plan_year
 from seatlake.plans.quality import CLEAN_ADMISSIONS_SQL, CURRENT_RECORDS_SQL, clean_admissions, current_records
 
 
@@ -105,3 +106,34 @@ typical AS (SELECT uniname, median(change) AS usual FROM changes GROUP BY uninam
 spreads AS (SELECT uniname, any_value(usual) AS usual, median(abs(change - usual)) AS spread FROM changes JOIN typical USING (uniname) GROUP BY uniname)
 SELECT changes.*, usual, spread FROM changes JOIN spreads USING (uniname) WHERE abs(change - usual) > 10 * spread
 """
+
+
+def offer_skyline(fact: DataFrame, locations: DataFrame) -> DataFrame:
+    """Universities whose offer no other university beats in the same plan year.
+
+    An offer counts by its seats, the number of different majors and the share of
+    seats for students of the university's own province. Whoever weighs the three, in
+    whatever way, finds their best university here. Universities without a known
+    province or without seats take no part.
+    """
+    home = locations.groupBy(F.col("uni_name").alias("uniname")).agg(F.min("city").alias("home_city")).where("home_city IS NOT NULL")
+    offered = (
+        current_records(fact).where("uniname IS NOT NULL").groupBy(plan_year().alias("year"), "uniname", "major_code", "city").agg(F.sum("plan").alias("plan"))
+        .join(home, "uniname").groupBy("year", "uniname", "home_city")
+        .agg(F.sum("plan").alias("seats"), F.count_distinct("major_code").alias("n_majors"), F.sum(F.when(F.col("city") == F.col("home_city"), F.col("plan"))).alias("local"))
+        .where("seats > 0").select("year", "uniname", "home_city", "seats", "n_majors", (F.coalesce("local", F.lit(0.0)) / F.col("seats")).alias("local_share"))
+    )
+    return skyline(offered.checkpoint(), ["n_majors", "local_share", "seats"], ["year"])
+
+
+OFFER_SKYLINE_SQL = f"""
+WITH home AS (SELECT uni_name AS uniname, min(city) AS home_city FROM university_locations GROUP BY uni_name),
+offered AS (SELECT year, uniname, home_city, sum(plan) AS seats, count(DISTINCT major_code) AS n_majors,
+                   coalesce(sum(plan) FILTER (WHERE city = home_city), 0) / sum(plan) AS local_share
+            FROM (SELECT * REPLACE ({PLAN_YEAR_SQL} AS year) FROM ({CURRENT_RECORDS_SQL})) JOIN home USING (uniname)
+            WHERE home_city IS NOT NULL AND year IS NOT NULL GROUP BY ALL HAVING sum(plan) > 0)
+SELECT * FROM offered WHERE NOT EXISTS (
+    SELECT * FROM offered better WHERE better.year = offered.year
+    AND better.seats >= offered.seats AND better.n_majors >= offered.n_majors AND better.local_share >= offered.local_share
+    AND (better.seats > offered.seats OR better.n_majors > offered.n_majors OR better.local_share > offered.local_share))
+"""

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlake.plans import approx, breakdowns, catalogue, comparisons, history, insights, loading, locations, publish, quality, regional, reports, rules
+from seatlake.plans import approx, breakdowns, catalogue, comparisons, history, insights, loading, locations, publish, quality, regional, reports, rules, students
 from seatlake.session import run_folder
 from seatlake.sources import sinks
 from seatlake.sources.records import upsert_records, write_records
@@ -463,6 +463,17 @@ def unusual_seat_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.unusual_seat_changes(_fact(spark, tables_dir))
 
 
+def offer_skyline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.offer_skyline(_fact(spark, tables_dir), read_table(spark, tables_dir, "university_locations"))
+
+
+def student_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store sketches of the students per province and year; return the counts that they merge to."""
+    path = os.path.join(run_folder(spark, "students"), "sketches")
+    students.add_student_sketches(_fact(spark, tables_dir), path)
+    return students.student_counts(spark, path)
+
+
 def plans_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.plans_as_of(_fact(spark, tables_dir))
 

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatlake.operators.similar import most_similar
-from seatlake.plans import comparisons, history, jobs, quality, rules
+from seatlake.operators.skyline import skyline
+from seatlake.plans import comparisons, history, jobs, quality, rules, students
 from seatlake.schema import FACT_COLUMNS, FACT_SCHEMA
 from seatlake.sources.tables import read_admissions
 from seatlake.streaming import jobs as stream_jobs
@@ -38,6 +39,40 @@ def test_most_similar_sets_match_all_pairs(spark, k):
     assert_same_rows(rows_of_spark(most_similar(rows, "item", "member", k)), expected)
 
 
+@pytest.mark.parametrize("measures", ["ab", "abc", "abcd"])
+def test_skyline_matches_all_pairs(spark, measures):
+    random = Random(len(measures))
+    # Few different values, so that many rows tie in some measures or in all, and rows on which measures pull apart.
+    rows = [(random.choice("xy"), *(random.choice([-1.5, 0.0, 2.0, 2.5, 7.0, 1e9]) for _ in "abcd")) for _ in range(150)]
+    rows += [("z", float(i), float(40 - i), float(i % 7), 0.0) for i in range(40)]
+
+    def beats(one, other):
+        mine, theirs = (row[1 : 1 + len(measures)] for row in (one, other))
+        return one[0] == other[0] and mine != theirs and all(m >= t for m, t in zip(mine, theirs))
+
+    expected = [row for row in rows if not any(beats(other, row) for other in rows)]
+    odd = [(None, 1e10, 1e10, 1e10, 1e10), ("x", None, None, None, None)]
+    points = spark.createDataFrame(rows + odd, "kind string, a double, b double, c double, d double")
+    assert_same_rows(rows_of_spark(skyline(points, list(measures), ["kind"])), expected)
+    assert skyline(points.limit(0), list(measures)).count() == 0
+
+
+def test_student_sketches_merge_for_any_selection(spark):
+    tables, folder = data_dir("sf0.01"), tempfile.mkdtemp()
+    fact = read_admissions(spark, tables)
+    # Batches that overlap, one of them added twice.
+    for part in ("2019", "2020", "2020", "20"):
+        students.add_student_sketches(fact.where(F.col("year").contains(part)), f"{folder}/sketches")
+    students.compact_student_sketches(spark, f"{folder}/sketches", f"{folder}/compact")
+    exact = {(city, year): n for city, year, n in duck(tables).execute(students.STUDENT_COUNTS_SQL).fetchall()}
+    for name in ("sketches", "compact"):
+        got = {(r.city, r.year): r.students_est for r in students.student_counts(spark, f"{folder}/{name}").collect()}
+        assert got.keys() == exact.keys() and all(abs(got[key] - n) <= 0.05 * n for key, n in exact.items())
+    chosen = fact.where("year LIKE '%2020%' OR year LIKE '%2021%'").agg(F.count_distinct(F.when(F.col("city").isNotNull(), F.col("sid")))).first()[0]
+    both = students.student_counts(spark, f"{folder}/compact", "year >= 2020").where("city IS NULL AND year IS NULL").first()
+    assert abs(both.students_est - chosen) <= 0.05 * chosen
+
+
 def test_quotas_give_seat_after_seat(spark):
     random = Random(5)
     listed = [(f"p{i}", year, random.choice([3, 50, 50, 700, 9000])) for year in ("2020", "2021") for i in range(12)] + [("none", "2020", 0), ("p1", "2019", None)]
