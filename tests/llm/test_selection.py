@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seatlake.llm import mixing, sharding
 from seatlake.llm.tables import word_count
 from tests.conftest import data_dir
+from tests.llm.conftest import passage
 
 
 def test_cuts_are_minimax():
@@ -69,6 +70,21 @@ def test_rows_that_share_an_id_are_mixed_one_by_one(spark):
     assert sum(len(text.split()) for _, text, _ in delivered[0]) == decided and delivered[0] == delivered[1]
 
 
+def test_pipeline_on_odd_rows_and_empty_tables(spark, odd_docs, tmp_path):
+    # Made-up labels and benchmark items; the item stands in document 9.
+    labels = spark.createDataFrame([(1, 0), (2, None), (4, 0), (None, 1), (9, 0)], "doc_id long, toxic int")
+    items = spark.createDataFrame([(1, passage(3)), (None, None), (2, "")], "item_id long, text string")
+    for name, tables in (("odd", (odd_docs, labels, items)), ("bare", (odd_docs, labels.limit(0), items.limit(0))), ("empty", (odd_docs.limit(0), labels, items))):
+        for table, rows in zip(("documents", "labels", "benchmark"), tables):
+            rows.write.parquet(f"{tmp_path}/{name}/{table}.parquet")
+        got = corpus_pipeline.run(spark, f"{tmp_path}/{name}")
+        texts = [r.text for r in got.collect()]
+        assert got.columns == [*odd_docs.columns, "shard"]
+        # One copy of the passage, longer by a word, stays in the mix at most; the contaminated document goes.
+        assert (passage(3) in texts) <= (name == "bare") and len({t for t in texts if t and t.startswith(passage(1))}) <= 1
+        assert bool(texts) == (name != "empty")
+
+
 def test_pipeline_keeps_clean_documents_once(spark):
     folder = data_dir("sf0.001")
     got = corpus_pipeline.run(spark, folder)
