@@ -18,6 +18,7 @@ before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,8 @@ TRUSTED = 0.8
 DOUBT = 1.0
 #: Characters before a value that are searched for its pattern.
 CONTEXT = 60
+#: Matches of a text that are worked on together, so that the time for a text with very many grows with their number.
+CHUNK = 256
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -67,25 +70,40 @@ FORMATS = (
 )
 
 
+def chunks(items: Column) -> Column:
+    """An array cut into arrays of ``CHUNK`` items, the last one shorter."""
+    def cut(every: Column) -> Column:
+        last = F.greatest(F.floor((F.size(every) - 1) / CHUNK), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(every, k * CHUNK + 1, CHUNK))
+
+    return computed_once(items, cut)
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is not computed anew for every item that ``use`` looks at."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, form: Format) -> Column:
     """Leftmost matches that do not overlap, with positions in code points (end exclusive)."""
     step = rf"(?s)\G(.*?)({form.pattern})"
     # \G in the pattern itself means the end of the last match, which is where the gap before this one starts.
     parts = F.arrays_zip(F.regexp_extract_all(text, F.lit(step), F.lit(0)).alias("a"), F.regexp_extract_all(text, F.lit(step), F.lit(2)).alias("b"))
-    none = F.array().cast(SPAN)
-    found = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda state, part: F.struct(
-            (state["at"] + F.length(part["a"])).alias("at"),
-            F.concat(state["spans"], F.array(F.struct(
-                (state["at"] + F.length(part["a"]) - F.length(part["b"])).alias("start"),
-                (state["at"] + F.length(part["a"])).alias("end"),
-                part["b"].alias("value"),
-            ))).alias("spans"),
-        ),
-    )["spans"]
-    return F.when(text.rlike(form.hint), found).otherwise(none)
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+
+    def place(start: Column, end: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
+
+    def add_match(state: Column, part: Column) -> Column:
+        end = state["at"] + F.length(part["a"])
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(place(end - F.length(part["b"]), end, part["b"]))).alias("spans"))
+
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk["spans"], lambda s: place(state["at"] + s["start"], state["at"] + s["end"], s["value"]))
+        return F.struct((state["at"] + chunk["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    found = F.aggregate(F.transform(chunks(parts), lambda chunk: F.aggregate(chunk, none, add_match)), none, add_chunk)["spans"]
+    return F.when(text.rlike(form.hint), found).otherwise(none["spans"])
 
 
 def digits(value: Column) -> Column:
@@ -108,6 +126,29 @@ def pattern_before(text: Column, start: Column) -> Column:
     return F.lower(F.regexp_extract(before, r"(\p{L}+)[^\p{L}]*$", 1))
 
 
+def apart_from(found: Column, others: Column) -> Column:
+    """The spans of ``found``, in order and without overlaps, that overlap none of ``others``."""
+    def check(chunk: Column) -> Column:
+        start, end = F.get(chunk, F.lit(0))["start"], F.get(chunk, F.size(chunk) - 1)["end"]
+        near = F.filter(others, lambda o: (o["start"] < end) & (start < o["end"]))
+        return computed_once(near, lambda near: F.filter(chunk, lambda s: ~F.exists(near, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))))
+
+    return F.flatten(F.transform(chunks(found), check))
+
+
+def with_patterns(text: Column, found: Column, seed: bool) -> Column:
+    """Spans, in order, with the pattern before each of them."""
+    def look(chunk: Column) -> Column:
+        # Positions in a text are found by counting from its start, so each chunk gets its own piece.
+        before = F.greatest(F.get(chunk, F.lit(0))["start"] - CONTEXT, F.lit(0))
+        piece = F.substring(text, before + 1, F.get(chunk, F.size(chunk) - 1)["start"] - before)
+        return computed_once(piece, lambda piece: F.transform(chunk, lambda s: F.struct(
+            s["start"], s["end"], s["value"], pattern_before(piece, s["start"] - before).alias("pattern"), F.lit(seed).alias("seed")
+        )))
+
+    return F.flatten(F.transform(chunks(found), look))
+
+
 def format_spans(found: Column) -> Column:
     """``kind:start:end`` by start, then kind in the order of ``KINDS``, joined by commas."""
     named = F.transform(
@@ -145,22 +186,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id"), text.alias("text"), *[
         F.filter(spans(text, form), lambda s: valid(form.kind, s["value"])).alias(form.kind) for form in FORMATS
     ])
-    base = F.concat(*[
+    base = F.array_sort(F.concat(*[
         F.transform(form.kind, lambda s: F.struct(s["start"], F.lit(k).alias("kind"), s["end"], s["value"])) for k, form in enumerate(FORMATS[:-1])
-    ])
-    others = F.filter("id", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-
-    def context(found: Column, seed: bool) -> Column:
-        return F.transform(found, lambda s: F.struct(
-            s["start"], s["end"], s["value"], pattern_before(F.col("text"), s["start"]).alias("pattern"), F.lit(seed).alias("seed")
-        ))
-
-    rows = rows.withColumn("base", base).withColumn("others", others)
+    ]))
+    rows = rows.withColumn("base", base).withColumn("others", apart_from(F.col("id"), F.col("base")))
     rows = written(rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
         *[F.size(form.kind).cast("long").alias(f"n_{form.kind}") for form in FORMATS[:-1]],
         F.transform("base", lambda s: F.struct(s["start"], s["kind"], s["end"])).alias("base"),
-        F.concat(context(F.col("base"), True), context(F.col("others"), False)).alias("values"),
+        F.concat(with_patterns(F.col("text"), F.col("base"), True), with_patterns(F.col("text"), F.col("others"), False)).alias("values"),
     ), "identifiers")
 
     values = rows.where(F.size("values") > 0).select("row", F.inline("values")).where("pattern != ''")
