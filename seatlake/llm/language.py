@@ -129,6 +129,7 @@ def document_languages(docs: DataFrame) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` of every document.
 
     A fifth of the documents, picked by a checksum of their id, is held out of training.
+    Repeated rows each get their result, the same for equal texts.
     """
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
     model = fit_languages(docs.where(~held_out))
