@@ -9,7 +9,9 @@ a difference cover guarantees too, but this one holds a fourteenth of the positi
 and neighbouring strings share their anchor.
 
 1. Documents with equal texts count as one, the earliest; the others go whole.
-   Anchors that occur in one text only rule their strings out.
+   Anchors that occur in one text only rule their strings out. A block of texts
+   sends at most two occurrences of an anchor to the task that decides this, so a
+   passage that most documents share is spread over all tasks.
 2. The strings of one anchor occurrence form a run of text. Equal runs are one
    from here on.
 3. An anchor with one run needs no more. The suffixes of the others, a bucket for
@@ -70,16 +72,31 @@ def runs(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return grams[anchors[first]], own, at[first] - (ends - sizes)[own], np.diff(np.append(first, len(at)))
 
 
+def settled(anchors: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which occurrences need no more proof that their anchor is in several texts, as two others here show it."""
+    order = np.lexsort((keys, anchors))
+    edges = np.flatnonzero(np.diff(anchors[order])) + 1
+    first, last = np.append(0, edges), np.append(edges, len(order)) - 1
+    inner = np.repeat(keys[order[first]] != keys[order[last]], last - first + 1)
+    inner[first] = inner[last] = False
+    found = np.empty(len(order), bool)
+    found[order] = inner
+    return found
+
+
 def _emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch["text"].to_pylist()
+        texts, text_keys = batch["text"].to_pylist(), batch["text_key"].to_numpy()
         for start, end in blocks(texts):
             # Every string begins in one piece; pieces overlap by the rest of it.
             for at in range(0, max(map(len, texts[start:end]), default=0), PIECE):
                 anchors, own, first, count = runs([text[at : at + PIECE + LENGTH - 1] for text in texts[start:end]])
-                rows = pa.array(own + start)
+                if not len(anchors):
+                    continue
+                keys = text_keys[own + start]
                 yield pa.record_batch({
-                    "anchor": pa.array(anchors.view(np.int64)), "text_key": batch["text_key"].take(rows),
+                    "anchor": pa.array(anchors.view(np.int64)), "text_key": pa.array(keys),
+                    "apart": pa.array(keys, mask=~settled(anchors, keys)),
                     "first": pa.array((first + at).astype(np.int32)), "count": pa.array(count.astype(np.int32)),
                 })
 
@@ -101,11 +118,11 @@ def repeated_strings(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 
     ``texts`` holds ``doc_id, text_key, text`` (bytes), ``firsts`` the earliest ``doc_id`` of every ``text_key``.
     """
-    steps, by_anchor = StepTables(texts.sparkSession), Window.partitionBy("anchor")
+    steps, by_anchor = StepTables(texts.sparkSession), Window.partitionBy("anchor", "apart")
     found = steps.write(
-        texts.select("text_key", "text").mapInArrow(_emit_runs, "anchor long, text_key long, first int, count int")
+        texts.select("text_key", "text").mapInArrow(_emit_runs, "anchor long, text_key long, apart long, first int, count int")
         .withColumn("least", F.min("text_key").over(by_anchor)).withColumn("most", F.max("text_key").over(by_anchor))
-        .where("least < most").drop("least", "most"),
+        .where("apart IS NOT NULL OR least < most").drop("apart", "least", "most"),
         "repeat-anchors",
     )
     places = found.groupBy("text_key").agg(F.collect_set(F.struct("anchor", "first", "count")).alias("places")).join(firsts, "text_key")

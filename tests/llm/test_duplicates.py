@@ -148,3 +148,13 @@ def test_long_texts_have_the_same_anchors_in_pieces(monkeypatch):
     whole = anchors()
     monkeypatch.setattr(repeats, "PIECE", 90)
     assert anchors() == whole and len(whole) == sum(max(len(text) - 49, 0) for text in texts)
+
+
+def test_a_common_passage_is_not_decided_in_one_task():
+    anchors, keys = np.array([7, 5, 7, 7, 9, 7, 9, 9], np.uint64), np.array([1, 1, 2, 2, 3, 3, 3, 3])
+    # Texts 1 and 3 show that anchor 7 is shared; 9 is in one text only, so all of its places stay together.
+    assert repeats.settled(anchors, keys).tolist() == [False, False, True, True, False, False, False, False]
+    batch = pa.record_batch({"text_key": pa.array(range(500)), "text": pa.array([f"{i} {passage(3)} {i}".encode() for i in range(500)])})
+    rows = pa.Table.from_batches(repeats._emit_runs(iter([batch]))).to_pandas()
+    assert rows.groupby("anchor").size().max() == 500
+    assert rows[rows["apart"].isna()].groupby("anchor").size().max() == 2
