@@ -9,10 +9,11 @@ import datetime
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from seatlake.plans import loading, quality
+from seatlake.plans import jobs, loading, quality
 from seatlake.schema import FACT_SCHEMA
 from seatlake.sources import records
 from seatlake.sources.records import read_records, upsert_records, write_records
@@ -140,6 +141,19 @@ def test_stream_dedupe_with_hot_copies_across_batches(spark):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_streams_read_tables_of_one_file_or_of_many(spark):
+    lines = spark.createDataFrame([(i, "f", "\t".join([str(i)] * 18), datetime.datetime(2021, 7, 1)) for i in range(20)], "line_id long, file_name string, line string, issued_at timestamp_ntz")
+    fact = _fact(spark, [(str(i), "甲", "5", 1) for i in range(20)])
+    one, many = (tempfile.mkdtemp(prefix=f"{name}-") for name in ("one", "many"))
+    for name, rows in (("admission_plans", fact), ("plan_lines", lines.drop("issued_at")), ("plan_deliveries", lines)):
+        rows.repartition(3).write.parquet(os.path.join(many, f"{name}.parquet"))
+        pq.write_table(rows.toArrow(), os.path.join(one, f"{name}.parquet"), coerce_timestamps="us")
+    for job in (jobs.stream_current_seats,):
+        found = job(spark, many)
+        assert found.count() > 0
+        assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in job(spark, one).collect()])
+
+
 def test_latest_version_with_one_hot_record(spark):
     # One record id carries most rows (made-up copies and versions).
     rows = [("1", "甲", "5", 1)] * 2000 + [("1", "甲", "6", 2)] * 1000 + [(str(i), "乙", "1", 1) for i in range(2, 200)]
