@@ -148,7 +148,7 @@ def test_streams_read_tables_of_one_file_or_of_many(spark):
     for name, rows in (("admission_plans", fact), ("plan_lines", lines.drop("issued_at")), ("plan_deliveries", lines)):
         rows.repartition(3).write.parquet(os.path.join(many, f"{name}.parquet"))
         pq.write_table(rows.toArrow(), os.path.join(one, f"{name}.parquet"), coerce_timestamps="us")
-    for job in (jobs.stream_current_seats, jobs.stream_daily_seats, jobs.stream_dedupe_rows, jobs.stream_load_plan_files):
+    for job in (jobs.stream_load_plan_files, jobs.stream_seats_by_source, jobs.stream_daily_seats, jobs.stream_dedupe_rows, jobs.stream_current_seats):
         found = job(spark, many)
         assert found.count() > 0
         assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in job(spark, one).collect()])
