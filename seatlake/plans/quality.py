@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,14 +100,16 @@ CLEAN = "clean"
 
 
 def route_bad_plans(fact: DataFrame, path: str) -> None:
-    """Write the fact once, partitioned by ``outcome``: 'clean' for good rows, else the reason.
+    """Write every row once, partitioned by ``outcome``: 'clean' for good rows, else the reason.
 
-    One scan and one write: the clean table is partition ``outcome=clean``
-    and the quarantine table every other partition, both read with
-    partition pruning.
+    The clean table is partition ``outcome=clean`` and the quarantine table every
+    other partition, both read with partition pruning. Spark sorts rows that it
+    deals to partitions, so only the bad ones are dealt; the good ones go straight
+    to their folder, after the others.
     """
-    outcome = F.coalesce(bad_row_reason(), F.lit(CLEAN))
-    fact.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    routed = fact.withColumn("outcome", bad_row_reason())
+    routed.where("outcome IS NOT NULL").write.partitionBy("outcome").parquet(path)
+    routed.where("outcome IS NULL").drop("outcome").write.parquet(os.path.join(path, f"outcome={CLEAN}"))
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:

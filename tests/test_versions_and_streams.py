@@ -154,6 +154,12 @@ def test_streams_read_tables_of_one_file_or_of_many(spark):
         assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in job(spark, one).collect()])
 
 
+def test_routing_an_empty_fact_leaves_both_tables_readable(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="route-"), "t")
+    quality.route_bad_plans(_fact(spark, []), path)
+    assert quality.read_clean(spark, path).count() == quality.read_quarantine(spark, path).count() == 0
+
+
 def test_latest_version_with_one_hot_record(spark):
     # One record id carries most rows (made-up copies and versions).
     rows = [("1", "甲", "5", 1)] * 2000 + [("1", "甲", "6", 2)] * 1000 + [(str(i), "乙", "1", 1) for i in range(2, 200)]
