@@ -45,6 +45,12 @@ def test_the_share_decides_what_counts_as_a_copy(spark):
     assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == set(range(0, 80, 2))
 
 
+def test_tables_of_documents_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, passage(i // 2)) for i in range(40)], "doc_id long, text string")
+    for found in (neardup.link_near_duplicates(docs),):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(linking, "BLOCK_ROWS", 4)
     docs = spark.createDataFrame([(i, passage(5, 200) + f" tail{i}") for i in range(30)], "doc_id long, text string")
