@@ -47,7 +47,7 @@ def test_the_share_decides_what_counts_as_a_copy(spark):
 
 def test_tables_of_documents_are_not_broadcast(spark):
     docs = spark.createDataFrame([(i, passage(i // 2)) for i in range(40)], "doc_id long, text string")
-    for found in (neardup.link_near_duplicates(docs),):
+    for found in (neardup.link_near_duplicates(docs), neardup.drop_near_duplicates(docs)):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
