@@ -131,9 +131,9 @@ def dedupe_exact_rows(fact: DataFrame) -> DataFrame:
 DEDUPE_EXACT_ROWS_SQL = "SELECT DISTINCT * FROM admission_plans"
 
 
-def latest_plan_version(fact: DataFrame) -> DataFrame:
-    """The most recently collected version(s) of each record id, by ``fetched_at``."""
-    return latest_versions(fact.select(*FACT_COLUMNS), "id", "fetched_at")
+def latest_plan_version(fact: DataFrame, buckets: int = 1) -> DataFrame:
+    """The most recently collected version(s) of each record id, by ``fetched_at``; each task has ids of one bucket."""
+    return latest_versions(fact.select(*FACT_COLUMNS), "id", "fetched_at", buckets)
 
 
 LATEST_PLAN_VERSION_SQL = """

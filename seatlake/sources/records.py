@@ -15,27 +15,24 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatlake.operators.dedupe import merge_latest
+from seatlake.operators.dedupe import bucket_of, merge_latest
 
 BUCKET = "_bucket"
 _MANIFEST = f"{BUCKET} int, version long, folder string"
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> str:
+def _write_buckets(df: DataFrame, path: str, key: str, buckets: int, dealt: bool) -> str:
     """Write ``df`` to a new folder of the table and return the folder's name.
 
-    Rows are gathered by bucket first, so that a bucket gets few files; large
-    buckets are split over several tasks.
+    Rows are gathered by bucket first, unless they are ``dealt`` by it, so that a
+    bucket gets few files; large buckets are split over several tasks.
     """
     folder = uuid.uuid4().hex
-    rows = df.withColumn(BUCKET, _bucket(key, buckets)).hint("rebalance", F.col(BUCKET))
+    rows = df.withColumn(BUCKET, bucket_of(key, buckets))
+    rows = rows if dealt else rows.hint("rebalance", F.col(BUCKET))
     rows.write.partitionBy(BUCKET).parquet(os.path.join(path, "data", folder))
     return folder
 
@@ -62,18 +59,19 @@ def _read_buckets(spark: SparkSession, path: str, places: dict[int, tuple[int, s
 
 
 def _touched(df: DataFrame, key: str, buckets: int) -> set[int]:
-    return {row[0] for row in df.select(_bucket(key, buckets)).distinct().collect()}
+    return {row[0] for row in df.select(bucket_of(key, buckets)).distinct().collect()}
 
 
-def write_records(df: DataFrame, path: str, key: str, buckets: int) -> None:
+def write_records(df: DataFrame, path: str, key: str, buckets: int, dealt: bool = False) -> None:
     """Create the record table at the new path ``path`` with ``buckets`` buckets; ``df`` may be empty.
 
     Later upserts must use the same number of buckets. About 1 to 10 GB a bucket
-    keep both the files and the work of small upserts in bounds.
+    keep both the files and the work of small upserts in bounds. Rows that are ``dealt``
+    by bucket, as the latest versions can be, are written where they are.
     """
     spark = df.sparkSession
     spark.createDataFrame([], df.schema).write.parquet(os.path.join(path, "schema"))
-    folder = _write_buckets(df, path, key, buckets)
+    folder = _write_buckets(df, path, key, buckets, dealt)
     stored = spark.read.schema(f"{BUCKET} int").parquet(os.path.join(path, "data", folder))
     _switch(spark, path, folder, {row[0] for row in stored.distinct().collect()}, 0)
 
@@ -96,6 +94,6 @@ def upsert_records(
     touched = _touched(keyed, key, buckets)
     if touched:
         stored = _read_buckets(spark, path, {bucket: place for bucket, place in places.items() if bucket in touched})
-        folder = _write_buckets(merge_latest(stored, keyed, key, version), path, key, buckets)
+        folder = _write_buckets(merge_latest(stored, keyed, key, version, buckets), path, key, buckets, dealt=True)
         _switch(spark, path, folder, touched, 1 + max((place[0] for place in places.values()), default=0))
     return read_records(spark, path)

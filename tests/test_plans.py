@@ -80,3 +80,15 @@ def test_sorted_pairs_split_a_hot_pair(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert max(sizes) < 0.5 * sum(sizes)
     assert ordered == sorted(ordered)
+
+
+def test_merged_records_lie_by_bucket(spark):
+    from pyspark.sql import functions as F
+
+    from seatlake.operators.dedupe import bucket_of, merge_latest
+
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("id"), F.lit(1).alias("version"))
+    merged = merge_latest(rows, rows.withColumn("version", F.lit(2)), "id", "version", buckets=4)
+    placed = merged.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(bucket_of("id", 4)).alias("n"), F.count("*").alias("rows"))
+    found = placed.collect()
+    assert {row.n for row in found} == {1} and sum(row.rows for row in found) == 2000
