@@ -82,6 +82,11 @@ def test_sorted_pairs_split_a_hot_pair(spark):
     assert ordered == sorted(ordered)
 
 
+def test_latest_versions_are_matched_without_broadcast_or_sort(spark):
+    text = plan_text(jobs.latest_plan_version(spark, data_dir("sf0.001")))
+    assert "BroadcastExchange" not in text and "Sort" not in text
+
+
 def test_merged_records_lie_by_bucket(spark):
     from pyspark.sql import functions as F
 
