@@ -87,6 +87,15 @@ def test_latest_versions_are_matched_without_broadcast_or_sort(spark):
     assert "BroadcastExchange" not in text and "Sort" not in text
 
 
+def test_current_records_move_whole_rows_once(spark):
+    from seatlake.plans import quality
+    from seatlake.sources.tables import read_admissions
+
+    text = plan_text(quality.current_records(read_admissions(spark, data_dir("sf0.001"))))
+    # Whole rows, the newest version per id, and that again to meet the rows.
+    assert text.count("Exchange") == 3 and "BroadcastExchange" not in text
+
+
 def test_merged_records_lie_by_bucket(spark):
     from pyspark.sql import functions as F
 
