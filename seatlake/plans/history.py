@@ -43,12 +43,13 @@ def plans_as_of(fact: DataFrame) -> DataFrame:
     day's figures are the sums of the blocks that hold it.
     """
     work_root(fact.sparkSession)
-    rows = exact_distinct(clean_admissions(fact).where("id IS NOT NULL")).withColumn("day", F.to_date("fetched_at"))
+    collected = clean_admissions(fact).where("id IS NOT NULL").withColumn("day", F.to_date("fetched_at"))
+    rows = exact_distinct(collected)
     # At most one version a day counts, which bounds the rows that a record has in the window.
-    versions = rows.groupBy("id", "day").agg(F.max("fetched_at").alias("fetched_at")).withColumn(
+    versions = collected.groupBy("id", "day").agg(F.max("fetched_at").alias("fetched_at")).withColumn(
         "next_day", F.lead("day").over(Window.partitionBy("id").orderBy("day"))
     ).drop("day")
-    ends = rows.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")).checkpoint()
+    ends = collected.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")).checkpoint()
     start = F.datediff("day", "first_day")
     end = F.datediff(F.coalesce("next_day", F.date_add("last_day", 1)), "first_day")
     blocks = (
@@ -102,8 +103,10 @@ def refresh_reports(spark: SparkSession, batch: DataFrame, path: str, buckets: i
     stored = read_records(spark, path)
     before, totals = stored.where("report IS NULL"), stored.where("report IS NOT NULL")
     version = F.unix_micros(F.col("fetched_at").cast("timestamp"))
-    rows = exact_distinct(clean_admissions(batch).where("id IS NOT NULL")).select(F.concat(F.lit("id:"), "id").alias("key"), version.alias("version"), *REPORTS, "plan")
-    newest = rows.groupBy("key").agg(F.max("version").alias("version"))
+    collected = clean_admissions(batch).where("id IS NOT NULL")
+    named = [F.concat(F.lit("id:"), "id").alias("key"), version.alias("version")]
+    rows = exact_distinct(collected).select(*named, *REPORTS, "plan")
+    newest = collected.select(*named).groupBy("key").agg(F.max("version").alias("version"))
     known = before.groupBy("key").agg(F.max("version").alias("known"))
     changed = newest.join(known, "key", "left").where("known IS NULL OR version > known").drop("known").checkpoint()
     arrived = rows.join(changed, ["key", "version"]).groupBy("key", "version", *REPORTS, "plan").agg(F.count(F.lit(1)).alias("n_records")).checkpoint()
