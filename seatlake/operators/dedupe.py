@@ -29,11 +29,11 @@ def bucket_of(key: str, buckets: int) -> Column:
 def exact_distinct(df: DataFrame) -> DataFrame:
     """Each distinct row once.
 
-    A hash aggregate on all columns: copies inside a partition collapse
-    before the shuffle, so a row loaded many times moves at most once per
-    input partition.
+    Rows are dealt by all their columns first. A task then holds the distinct rows
+    of one small partition, not those of all the files that it reads. All copies of
+    a row meet in one task.
     """
-    return df.distinct()
+    return df.repartition(wide_partitions(df.sparkSession), *df.columns).distinct()
 
 
 def latest_versions(df: DataFrame, key: str, version: str, buckets: int = 1) -> DataFrame:

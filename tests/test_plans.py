@@ -106,3 +106,15 @@ def test_merged_records_lie_by_bucket(spark):
     placed = merged.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(bucket_of("id", 4)).alias("n"), F.count("*").alias("rows"))
     found = placed.collect()
     assert {row.n for row in found} == {1} and sum(row.rows for row in found) == 2000
+
+
+@pytest.mark.parametrize("name", ["exact_distinct"])
+def test_a_task_holds_few_distinct_rows(spark, name):
+    from pyspark.sql import functions as F
+
+    from seatlake.operators import dedupe
+
+    rows = spark.range(20_000).select("id", F.lit("text").alias("text"))
+    found = getattr(dedupe, name)(rows.union(rows))
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1_000
