@@ -72,4 +72,4 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: str, version: str, bu
 def row_repeat_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each distinct row with ``_copies``, its number of occurrences."""
     cols = list(columns or df.columns)
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    return df.repartition(wide_partitions(df.sparkSession), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))

@@ -108,7 +108,7 @@ def test_merged_records_lie_by_bucket(spark):
     assert {row.n for row in found} == {1} and sum(row.rows for row in found) == 2000
 
 
-@pytest.mark.parametrize("name", ["exact_distinct"])
+@pytest.mark.parametrize("name", ["exact_distinct", "row_repeat_counts"])
 def test_a_task_holds_few_distinct_rows(spark, name):
     from pyspark.sql import functions as F
 
