@@ -39,6 +39,16 @@ def test_most_similar_sets_match_all_pairs(spark, k):
     assert_same_rows(rows_of_spark(most_similar(rows, "item", "member", k)), expected)
 
 
+def test_most_similar_moves_sets_and_not_their_pairs(spark):
+    # Any two of the 300 sets share members, so there are 44,850 pairs.
+    rows = spark.range(300).select(F.col("id").cast("string").alias("item"), F.explode(F.sequence(F.lit(0), F.col("id") % 7 + 10)).alias("member"))
+    found = most_similar(rows, "item", "member", 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Only the sets move, once for each block that they meet, and then the best of each set.
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+    assert found.count() == 600
+
+
 @pytest.mark.parametrize("measures", ["ab", "abc", "abcd"])
 def test_skyline_matches_all_pairs(spark, measures):
     random = Random(len(measures))
